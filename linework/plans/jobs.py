@@ -22,6 +22,7 @@ from linework.operators import graph, text
 from linework.operators.aggregates import int_mean_by_key, mean_by_key
 from linework.operators.matrix import matrix_add, matrix_multiply, matrix_transpose
 from linework.operators.records import exclude_value, group_concat, record_quality
+from linework.plans.matrices import operand_cells
 from linework.session import checkpoint, fresh_dir, require_absent
 from linework.sinks.text import read_key_values, write_key_values, write_values
 from linework.sources.landing import read_table
@@ -33,7 +34,6 @@ from linework.sources.layouts import (
     link_edges,
     marks,
     students,
-    tagged_cells,
 )
 
 log = logging.getLogger(__name__)
@@ -156,10 +156,10 @@ def run_coordinate_transpose_job(lines: DataFrame, output: str) -> DataFrame:
 def run_tagged_product_3x3_job(lines: DataFrame, output: str, dims: tuple[int, int, int] = (3, 3, 3)) -> DataFrame:
     """A @ B with every index bounded by ``dims``; write value-only ``i,j,v`` lines."""
     require_absent(lines.sparkSession, output)
-    cells = tagged_cells(lines, bits=32)
+    cells = operand_cells(lines, bits=32)
     a = cells.where(F.col("tag") == "A").select("i", "j", "v")
     b = cells.where(F.col("tag") == "B").select("i", "j", "v")
-    prod = matrix_multiply(a, b, shape=dims, on_duplicate="max")
+    prod = matrix_multiply(a, b, shape=dims, on_duplicate=None)
     prod = checkpoint(prod.select(F.col("i").cast("int"), F.col("j").cast("int"), "v"))
     write_values(prod, output, ["i", "j", "v"], order_by=["i", "j"])
     return prod

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators.matrix import keep_max_per_cell, line_totals, matrix_add, matrix_multiply, matrix_transpose
+from linework.operators.matrix import line_totals, matrix_add, matrix_multiply, matrix_transpose
+from linework.session import checkpoint
 from linework.sources.landing import read_table
 from linework.sources.layouts import coordinate_cells, keyed_cells, tagged_cells
 
@@ -136,9 +137,23 @@ COORDINATE_COLUMN_TOTALS_SQL = COORD_CELLS_SQL + (
 # ---------------------------------------------------------------- tagged operands
 
 
+def operand_cells(lines: DataFrame, bits: int = 64) -> DataFrame:
+    """``tag, i, j, v``: distinct A and B cells, the largest value kept for a repeated cell.
+
+    Both operands are parsed and de-duplicated in one aggregation and
+    materialized in the checkpoint folder before any join. Every operand
+    line is therefore parsed (a bad one fails the job) however the product
+    is planned later, even when one side turns out empty and adaptive
+    execution would skip the other; the cells are also reused by
+    products that read an operand twice.
+    """
+    cells = tagged_cells(lines, bits=bits)
+    return checkpoint(cells.groupBy("tag", "i", "j").agg(F.max("v").alias("v")))
+
+
 def operands(spark: SparkSession, folder: str, bits: int = 64) -> DataFrame:
-    """``tag, i, j, v`` cells of operands A and B; other tags are skipped."""
-    return tagged_cells(read_table(spark, folder, "tagged_lines"), bits=bits)
+    """Distinct operand cells of ``tagged_lines`` (see :func:`operand_cells`)."""
+    return operand_cells(read_table(spark, folder, "tagged_lines"), bits)
 
 
 def sparse_matrix_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +161,7 @@ def sparse_matrix_product(spark: SparkSession, folder: str) -> DataFrame:
     cells = operands(spark, folder)
     a = cells.where(F.col("tag") == "A").select("i", "j", "v")
     b = cells.where(F.col("tag") == "B").select("i", "j", "v")
-    return matrix_multiply(a, b, shape=None, on_duplicate="max")
+    return matrix_multiply(a, b, shape=None, on_duplicate=None)
 
 
 TAGGED_CELLS_SQL = f"""
@@ -170,7 +185,7 @@ def tagged_product_3x3(spark: SparkSession, folder: str) -> DataFrame:
     cells = operands(spark, folder, bits=32)
     a = cells.where(F.col("tag") == "A").select("i", "j", "v")
     b = cells.where(F.col("tag") == "B").select("i", "j", "v")
-    prod = matrix_multiply(a, b, shape=(3, 3, 3), on_duplicate="max")
+    prod = matrix_multiply(a, b, shape=(3, 3, 3), on_duplicate=None)
     return prod.select(F.col("i").cast("int"), F.col("j").cast("int"), "v")
 
 
@@ -185,7 +200,6 @@ GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """``i, k, v``: nonzero cells of A @ A^T (symmetric)."""
     a = operands(spark, folder).where(F.col("tag") == "A").select("i", "j", "v")
-    a = keep_max_per_cell(a)
     gram = matrix_multiply(a, matrix_transpose(a), shape=None, on_duplicate=None)
     return gram.select("i", F.col("j").alias("k"), "v")
 
@@ -198,7 +212,7 @@ GROUP BY 1, 2 HAVING sum(x.v * y.v) <> 0
 
 def matrix_operand_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Per operand tag: entries, distinct cells, repeated cells, distinct rows and columns, index ranges."""
-    cells = operands(spark, folder)
+    cells = tagged_cells(read_table(spark, folder, "tagged_lines"))
     per_cell = cells.groupBy("tag", "i", "j").agg(F.count(F.lit(1)).alias("_n"))
     shape = per_cell.groupBy("tag").agg(
         F.sum("_n").alias("entries"),

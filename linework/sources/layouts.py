@@ -196,12 +196,17 @@ def tagged_cells(df: DataFrame, tags: tuple[str, ...] = ("A", "B"), bits: int =
     allowed). A short or non-integer line of a wanted tag fails the job.
     """
     out = df.withColumn("_f", split_fields("line", ",")).withColumn("tag", field("_f", 1))
-    out = out.where(F.col("tag").isin(*tags))
+    wanted = F.col("tag").isin(*tags)
+    out = out.where(wanted)
     n = F.size("_f")
     for name, pos in (("i", 2), ("j", 3), ("v", 4)):
+        # Guarded by the tag as well: the optimizer may evaluate derived
+        # filters (such as "i is not null") before the tag filter.
         out = out.withColumn(
             name,
-            F.when(n < 4, _short_line(n, 4, "operand")).otherwise(int_or_fail(field("_f", pos), f"operand {name}", bits)),
+            F.when(~wanted, F.lit(None).cast("bigint" if bits == 64 else "int"))
+            .when(n < 4, _short_line(n, 4, "operand"))
+            .otherwise(int_or_fail(field("_f", pos), f"operand {name}", bits)),
         )
     return out.drop("_f")
 
