@@ -73,3 +73,28 @@ def int_float_branch_compare(spark: SparkSession, folder: str) -> DataFrame:
     )
     float_means = mean_by_key(floats, "branch_id", "amount", "float_mean")
     return ints.join(float_means, "branch_id", "full").select("branch_id", "int_mean", "float_mean")
+
+
+INT_FLOAT_BRANCH_COMPARE_SQL = r"""
+WITH fi AS (
+  SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS parts
+  FROM int_bill_lines
+), bi AS (
+  SELECT CAST(CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN parts[1] ELSE 'bad' END AS INTEGER) AS branch_id,
+         CAST(CASE WHEN regexp_full_match(parts[2], '[+-]?[0-9]+') THEN parts[2] ELSE 'bad' END AS INTEGER) AS amount
+  FROM fi
+), im AS (
+  SELECT branch_id, CAST(CAST(sum(amount) AS HUGEINT) // count(*) AS BIGINT) AS int_mean FROM bi GROUP BY 1
+), fd AS (
+  SELECT CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS parts
+  FROM bill_lines
+), d AS (
+  SELECT CAST(parts[1] AS INTEGER) AS branch_id,
+         CAST(regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) AS amount
+  FROM fd WHERE len(parts) = 2 AND regexp_full_match(parts[1], '[0-9]{3}')
+), fm AS (SELECT branch_id, sum(amount) / count(*) AS float_mean FROM d GROUP BY 1)
+SELECT coalesce(im.branch_id, fm.branch_id) AS branch_id, int_mean, float_mean
+FROM im FULL JOIN fm ON im.branch_id = fm.branch_id
+"""
