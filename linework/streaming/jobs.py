@@ -213,6 +213,16 @@ _DAY_STATE = "bills long, total double, cutoff_ms long"
 _DAY_OUT = "day date, branch_id string, bills long, total double"
 
 
+_NO_ROWS = pd.DataFrame(
+    {
+        "day": pd.Series([], dtype="object"),
+        "branch_id": pd.Series([], dtype="object"),
+        "bills": pd.Series([], dtype="int64"),
+        "total": pd.Series([], dtype="float64"),
+    }
+)
+
+
 def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     day, branch = key
     if state.hasTimedOut:
@@ -227,7 +237,7 @@ def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         cutoff = int(pdf["cutoff_ms"].iloc[0])
     state.update((bills, total, cutoff))
     state.setTimeoutTimestamp(cutoff)
-    yield pd.DataFrame({"day": [], "branch_id": [], "bills": [], "total": []})
+    yield _NO_ROWS
 
 
 def start_daily_branch_totals(lines: DataFrame, out: str, progress: str, available_now: bool = True) -> StreamingQuery:
@@ -255,7 +265,26 @@ def start_daily_branch_totals(lines: DataFrame, out: str, progress: str, availab
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def daily_totals_state(spark: SparkSession, out: str, progress: str) -> DataFrame:
+    """Closed days from the output, plus the days still open read from the saved state.
+
+    A day stays open until a row received after its cutoff arrives; the
+    state data source reads the open (day, branch) totals from the job's
+    progress folder without stopping or changing the job.
+    """
+    closed = spark.read.schema(_DAY_OUT).parquet(out)
+    state = spark.read.format("statestore").load(progress)
+    still_open = state.select(
+        F.col("key.day").alias("day"),
+        F.col("key.branch_id").alias("branch_id"),
+        F.col("value.groupState.bills").alias("bills"),
+        F.col("value.groupState.total").alias("total"),
+    )
+    return closed.unionByName(still_open)
+
+
 def streaming_daily_branch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state after every arrived row: closed days as emitted, open days from the state."""
     out, ck = _folders(spark, "stream-daily-totals")
     _run(start_daily_branch_totals(stream_table(spark, folder, "bill_lines"), out, ck))
-    return spark.read.parquet(out)
+    return daily_totals_state(spark, out, ck)
