@@ -209,9 +209,12 @@ def streaming_inbound_links_upsert(spark: SparkSession, folder: str) -> DataFram
 # ---------------------------------------------------------------- closed days
 
 
-_DAY_STATE = "bills long, total double, cutoff_ms long"
-_DAY_OUT = "day date, branch_id string, bills long, total double"
+_DAY_STATE = "branches array<string>, bills array<bigint>, totals array<double>, cutoff_ms bigint"
+_DAY_OUT = "day date, branch_id string, bills bigint, total double"
 
+# Rows of one bill day are spread over this many state groups, so a busy
+# branch or day never funnels into one task.
+DAY_BUCKETS = 32
 
 _NO_ROWS = pd.DataFrame(
     {
@@ -224,18 +227,29 @@ _NO_ROWS = pd.DataFrame(
 
 
 def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day, branch = key
+    """Per (day, bucket): add arriving bills per branch; emit the partial totals when the day closes."""
+    day = key[0]
     if state.hasTimedOut:
-        bills, total, _ = state.get
+        branches, bills, totals, _ = state.get
         state.remove()
-        yield pd.DataFrame({"day": [day], "branch_id": [branch], "bills": [bills], "total": [total]})
+        yield pd.DataFrame({"day": [day] * len(branches), "branch_id": list(branches), "bills": list(bills), "total": list(totals)})
         return
-    bills, total, cutoff = state.get if state.exists else (0, 0.0, None)
+    acc: dict[str, list] = {}
+    cutoff = None
+    if state.exists:
+        branches, bills, totals, cutoff = state.get
+        acc = {b: [int(n), float(t)] for b, n, t in zip(branches, bills, totals)}
     for pdf in batches:
-        bills += len(pdf)
-        total += float(pdf["amount"].sum())
+        if pdf.empty:
+            continue
         cutoff = int(pdf["cutoff_ms"].iloc[0])
-    state.update((bills, total, cutoff))
+        grouped = pdf.groupby("branch_id")["amount"].agg(["count", "sum"])
+        for branch, n, t in zip(grouped.index, grouped["count"], grouped["sum"]):
+            cur = acc.setdefault(branch, [0, 0.0])
+            cur[0] += int(n)
+            cur[1] += float(t)
+    names = sorted(acc)
+    state.update((names, [acc[b][0] for b in names], [acc[b][1] for b in names], cutoff))
     state.setTimeoutTimestamp(cutoff)
     yield _NO_ROWS
 
@@ -247,18 +261,22 @@ def start_daily_branch_totals(lines: DataFrame, out: str, progress: str, availab
     day ends (``day 00:00 UTC + 72h``); later rows and rows without a
     receive time are dropped. The watermark follows the receive time, and
     a day's totals are emitted once a row received after its cutoff has
-    been processed. Open state is one small row per (day, branch).
+    been processed. State is kept per (day, bucket), where the bucket
+    hashes the line, and each bucket emits its partial totals per branch;
+    :func:`daily_totals_state` adds them up. The pandas function aggregates
+    each arriving batch vectorized, so Python work per group is small.
     """
     bills = decimal_bills(lines).where(F.col("received_at").isNotNull())
     day = day_from_path("file_name")
     cutoff = F.to_timestamp(day) + F.expr("INTERVAL 72 HOURS")
     on_time = (
-        bills.select("received_at", "branch_id", "amount", day.alias("day"), cutoff.alias("_cutoff"))
+        bills.select("line_id", "received_at", "branch_id", "amount", day.alias("day"), cutoff.alias("_cutoff"))
         .where(F.col("received_at") <= F.col("_cutoff"))
         .withColumn("cutoff_ms", (F.unix_micros("_cutoff") / 1000).cast("bigint"))
         .withWatermark("received_at", "0 seconds")
     )
-    closed = on_time.groupBy("day", "branch_id").applyInPandasWithState(
+    bucketed = on_time.withColumn("_bucket", F.pmod(F.xxhash64("line_id", "branch_id"), F.lit(DAY_BUCKETS)))
+    closed = bucketed.groupBy("day", "_bucket").applyInPandasWithState(
         _close_days, _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = closed.writeStream.format("parquet").option("path", out).option("checkpointLocation", progress)
@@ -274,13 +292,21 @@ def daily_totals_state(spark: SparkSession, out: str, progress: str) -> DataFram
     """
     closed = spark.read.schema(_DAY_OUT).parquet(out)
     state = spark.read.format("statestore").load(progress)
-    still_open = state.select(
-        F.col("key.day").alias("day"),
-        F.col("key.branch_id").alias("branch_id"),
-        F.col("value.groupState.bills").alias("bills"),
-        F.col("value.groupState.total").alias("total"),
+    cells = F.explode(
+        F.arrays_zip(
+            F.col("value.groupState.branches").alias("branch_id"),
+            F.col("value.groupState.bills").alias("bills"),
+            F.col("value.groupState.totals").alias("total"),
+        )
+    )
+    still_open = state.select(F.col("key.day").alias("day"), cells.alias("_c")).select(
+        "day", F.col("_c.branch_id").alias("branch_id"), F.col("_c.bills").alias("bills"), F.col("_c.total").alias("total")
+    )
+    return (
+        closed.unionByName(still_open)
+        .groupBy("day", "branch_id")
+        .agg(F.sum("bills").alias("bills"), F.sum("total").alias("total"))
     )
-    return closed.unionByName(still_open)
 
 
 def streaming_daily_branch_totals(spark: SparkSession, folder: str) -> DataFrame:
