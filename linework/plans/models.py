@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linework.operators.records import first_copy
 from linework.plans.matrices import coordinate_matrix_sum
+from linework.session import checkpoint
 from linework.sources.landing import read_table
 from linework.sources.layouts import students
 
@@ -49,8 +50,10 @@ def grade_model(train: DataFrame) -> Pipeline:
 
 def grade_from_scores(lines: DataFrame, seed: int = 42) -> DataFrame:
     """Fit on 80% of the labelled records and return ``line_id, grade, predicted`` for the rest."""
-    rows = labelled_scores(lines).withColumn(
-        "mean_score", (F.col("score1") + F.col("score2")).cast("double") / 2
+    # Fitting reads the rows several times (label index, tree levels,
+    # scoring); materialize the parsed, de-duplicated rows once.
+    rows = checkpoint(
+        labelled_scores(lines).withColumn("mean_score", (F.col("score1") + F.col("score2")).cast("double") / 2)
     )
     split = in_training_split(F.col("line_id"), seed)
     train, test = rows.where(split), rows.where(~split)

@@ -21,7 +21,6 @@ from linework.functions.fields import (
     decimal_or_null,
     field,
     int_or_fail,
-    int_or_null,
     is_decimal_text,
     java_trim,
     split_fields,
@@ -132,10 +131,11 @@ def mark_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def _score(text: Column) -> Column:
-    trimmed = java_trim(text)
-    value = int_or_null(F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed))
-    return F.when(value.between(0, 100), value)
+def _score(trimmed: str) -> Column:
+    """A 0-100 score from an already trimmed field: ASCII digits only, else null."""
+    text = F.col(trimmed)
+    value = text.try_cast("bigint")
+    return F.when(text.rlike(r"^[0-9]+\z") & value.between(0, 100), value.cast("int"))
 
 
 def students(df: DataFrame) -> DataFrame:
@@ -144,17 +144,21 @@ def students(df: DataFrame) -> DataFrame:
     Adds ``fields``; ``complete`` (five or more fields); trimmed ``name`` and
     ``grade`` for complete records; and ``score1``/``score2`` when the field
     is ASCII digits from 0 to 100 after trimming (null otherwise).
+
+    The split and the trimmed score fields are projected once and then
+    referenced, so the generated code stays small enough to compile.
     """
     out = df.withColumn("_f", split_fields("line", ",")).withColumn("fields", F.size("_f"))
     complete = F.col("fields") >= 5
-    return (
-        out.withColumn("complete", complete)
-        .withColumn("name", F.when(complete, java_trim(field("_f", 2))))
-        .withColumn("grade", F.when(complete, java_trim(field("_f", 5))))
-        .withColumn("score1", F.when(complete, _score(field("_f", 3))))
-        .withColumn("score2", F.when(complete, _score(field("_f", 4))))
-        .drop("_f")
+    trimmed = out.select(
+        "*",
+        complete.alias("complete"),
+        F.when(complete, java_trim(field("_f", 2))).alias("name"),
+        F.when(complete, java_trim(field("_f", 5))).alias("grade"),
+        F.when(complete, java_trim(field("_f", 3))).alias("_t3"),
+        F.when(complete, java_trim(field("_f", 4))).alias("_t4"),
     )
+    return trimmed.withColumn("score1", _score("_t3")).withColumn("score2", _score("_t4")).drop("_f", "_t3", "_t4")
 
 
 # ---------------------------------------------------------------- matrices
