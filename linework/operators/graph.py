@@ -152,6 +152,7 @@ def page_rank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """``page, rank``: stationary visit probability of a random surfer.
 
@@ -161,9 +162,10 @@ def page_rank(
     as weights.
 
     The transition table is hash-partitioned by source once and cached.
-    Each step's ranks are checkpointed to the shared folder: a step reads
-    the previous ranks twice (for contributions and for the change), so
-    without the cut the plan would double in size every iteration.
+    Each step's ranks are cached as its convergence check computes them, and
+    every ``checkpoint_every`` steps they are checkpointed to the shared
+    folder, which cuts the plan (a step reads the previous ranks twice) and
+    bounds what a lost executor has to recompute.
     """
     spark = edges.sparkSession
     pairs = weighted_edges(edges)
@@ -183,28 +185,44 @@ def page_rank(
     ranks = checkpoint(node_df.withColumn("rank", F.lit(1.0 / n)).repartition("page"))
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    held = None
     for step in range(1, max_iter + 1):
-        contrib = (
-            trans.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-            .groupBy("dest")
-            .agg(F.sum(F.col("_p") * F.col("rank")).alias("_c"))
+        # One aggregation per step: each page's inbound contributions and its
+        # own previous row meet in the same group, so no join back is needed.
+        contrib = trans.join(ranks.select(F.col("page").alias("src"), "rank"), "src").select(
+            F.col("dest").alias("page"),
+            (F.col("_p") * F.col("rank")).alias("_c"),
+            F.lit(None).cast("boolean").alias("dangling"),
+            F.lit(None).cast("double").alias("_old"),
         )
-        new = ranks.join(contrib, ranks.page == contrib.dest, "left").select(
-            "page",
-            "dangling",
-            (F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
+        own = ranks.select("page", F.lit(0.0).alias("_c"), "dangling", F.col("rank").alias("_old"))
+        new = (
+            contrib.unionByName(own)
+            .groupBy("page")
+            .agg(F.sum("_c").alias("_c"), F.max("dangling").alias("dangling"), F.max("_old").alias("_old"))
+            .select(
+                "page",
+                "dangling",
+                (F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.col("_c")).alias("rank"),
+                "_old",
+            )
         )
-        new = checkpoint(new)
+        new = checkpoint(new) if step % checkpoint_every == 0 else new.cache()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"),
         ).first()
+        if held is not None:
+            held.unpersist()
+        held = new if step % checkpoint_every else None
         ranks = new.drop("_old")
         dangling_mass = stats["dmass"] or 0.0
         if stats["delta"] < tol:
             break
     trans.unpersist()
+    if held is not None:
+        ranks = checkpoint(ranks)
+        held.unpersist()
     return ranks.select("page", "rank")
 
 
