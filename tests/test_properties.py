@@ -180,3 +180,16 @@ def test_merge_applies_each_file_once(spark, small, scratch):
     assert merge.merge_new_bill_files(lines, target) == 0
     got = {r.branch_id: r.bills for r in merge.branch_totals(spark, target).collect()}
     assert got == {r.branch_id: r.bills for r in bills.branch_bill_profile(spark, small).collect()}
+
+
+def test_distributed_rank_matches_a_global_window(spark):
+    from pyspark.sql import Window
+
+    from linework.operators.aggregates import rank_ascending
+
+    # made-up values: many ties, nulls, negatives, over more partitions than values
+    rows = [(f"k{i}", [None, 1.5, 2.0, -3.0, float(i % 37), 0.0][i % 6]) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.rank for r in rank_ascending(df, "v").collect()}
+    want = {r.k: r.rank for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.col("v").asc()))).collect()}
+    assert got == want
