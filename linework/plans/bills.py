@@ -100,6 +100,13 @@ SELECT CASE WHEN n_fields <> 2 THEN 'wrong_field_count' WHEN amount_ok THEN 'val
 FROM b GROUP BY 1
 """
 
+# DuckDB: lines per status, copies included (the running status counts).
+LINE_STATUS_COUNTS_SQL = BILL_FIELDS_SQL + """
+SELECT CASE WHEN n_fields <> 2 THEN 'wrong_field_count' WHEN amount_ok THEN 'valid' ELSE 'bad_amount' END AS status,
+       count(*) AS lines
+FROM b GROUP BY 1
+"""
+
 
 def classify_bill_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct ``line_id`` with its status and, if accepted, branch and amount."""
@@ -168,6 +175,13 @@ SELECT branch_id, count(*) AS bills, sum(amount) AS total, min(amount) AS min_am
 FROM valid GROUP BY 1
 """
 
+# DuckDB: running per-branch totals once every bill has been applied (the
+# end state of the streaming means and of the incremental merge).
+BRANCH_TOTALS_SQL = VALID_BILLS_SQL + """
+SELECT branch_id, count(*) AS bills, sum(amount) AS total, sum(amount) / count(*) AS avg_amount
+FROM valid GROUP BY 1
+"""
+
 
 def branch_median_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median bill per branch: ``branch_id, bills, median_amount``."""

@@ -39,6 +39,40 @@ from linework.sources.landing import stream_table
 from linework.sources.layouts import bill_fields, decimal_bills, link_edges, marks
 from linework.streaming.tables import commit_version, latest_version
 
+# DuckDB: the end state of the streaming jobs once every row has arrived.
+# Each bill line once (copies are identical).
+FIRST_ARRIVALS_SQL = """
+SELECT DISTINCT line_id, file_name, line_no, line, received_at FROM bill_lines
+"""
+
+# Every mark line whose grade is not exactly 'A', copies included.
+NON_A_MARK_LINES_SQL = """
+WITH f AS (
+  SELECT line_id, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(line, ','), ',') END AS p
+  FROM mark_lines
+)
+SELECT line_id, CASE WHEN len(p) < 3 THEN error('short mark line') ELSE p[3] END AS grade, p[2] AS name
+FROM f WHERE p[3] IS DISTINCT FROM 'A'
+"""
+
+# Valid bills received at most 48 hours after their bill day ended, per day and branch.
+ON_TIME_DAILY_TOTALS_SQL = r"""
+WITH f AS (
+  SELECT *, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+                 ELSE string_split(rtrim(line, ','), ',') END AS parts,
+         CAST(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS day
+  FROM bill_lines
+), valid AS (
+  SELECT day, parts[1] AS branch_id,
+         CAST(regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) AS amount
+  FROM f
+  WHERE len(parts) = 2 AND received_at IS NOT NULL
+    AND CAST(received_at AS TIMESTAMP) <= CAST(day AS TIMESTAMP) + INTERVAL 72 HOUR
+)
+SELECT day, branch_id, count(*) AS bills, sum(amount) AS total FROM valid GROUP BY 1, 2
+"""
+
 # Ship this module's per-group state functions to the Python workers by
 # value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,8 @@ import pytest
 
 from compare import diff, duck_rows, duckdb_for, spark_rows
 from conftest import data_dir
-from linework.plans import bills, corpus, grades, int_bills, jobs, links, matrices
+from linework.plans import bills, corpus, grades, int_bills, jobs, links, matrices, merge
+from linework.streaming import jobs as streaming
 
 # (query, reference SQL, whether row order is part of the result)
 CASES = {
@@ -61,6 +62,15 @@ CASES = {
     "top_words_per_file": (corpus.top_words_per_file, corpus.TOP_WORDS_PER_FILE_SQL, False),
     "repeated_corpus_lines": (corpus.repeated_corpus_lines, corpus.REPEATED_CORPUS_LINES_SQL, False),
     "corpus_file_stats": (corpus.corpus_file_stats, corpus.CORPUS_FILE_STATS_SQL, False),
+    # end states of the incremental merge and of the streaming jobs
+    "branch_totals_merge": (merge.branch_totals_merge, bills.BRANCH_TOTALS_SQL, False),
+    "streaming_word_count": (streaming.streaming_word_count, corpus.WORD_COUNT_SQL, False),
+    "streaming_branch_means": (streaming.streaming_branch_means, bills.BRANCH_TOTALS_SQL, False),
+    "streaming_daily_branch_totals": (streaming.streaming_daily_branch_totals, streaming.ON_TIME_DAILY_TOTALS_SQL, False),
+    "streaming_bill_dedup": (streaming.streaming_bill_dedup, streaming.FIRST_ARRIVALS_SQL, False),
+    "streaming_inbound_links_upsert": (streaming.streaming_inbound_links_upsert, links.INBOUND_LINKS_SQL, False),
+    "streaming_line_quality_counts": (streaming.streaming_line_quality_counts, bills.LINE_STATUS_COUNTS_SQL, False),
+    "streaming_non_a_marks": (streaming.streaming_non_a_marks, streaming.NON_A_MARK_LINES_SQL, False),
 }
 
 
