@@ -37,7 +37,7 @@ from linework.functions.text import tokens
 from linework.session import checkpoint, fresh_dir
 from linework.sources.landing import stream_table
 from linework.sources.layouts import bill_fields, decimal_bills, link_edges, marks
-from linework.streaming.tables import commit_version, latest_version
+from linework.streaming.tables import current_rows, merge_rows
 
 # DuckDB: the end state of the streaming jobs once every row has arrived.
 # Each bill line once (copies are identical).
@@ -130,25 +130,37 @@ def streaming_bill_dedup(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- running aggregates
 
 
-def _publish_complete(table: str, finish=None):
+# Every this many batches a keyed table is rewritten as a full snapshot, so
+# readers never merge more than this many batches of changes.
+SNAPSHOT_EVERY = 50
+
+
+def _publish_changes(table: str, keys: list[str], finish=None, snapshot_every: int = SNAPSHOT_EVERY):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        commit_version(finish(batch) if finish else batch, table, batch_id)
+        rows = finish(batch) if finish else batch
+        if snapshot_every and batch_id % snapshot_every == 0 and batch_id > 0:
+            # A snapshot reads the changes twice; evaluate the stateful batch once.
+            rows = checkpoint(rows)
+        merge_rows(batch.sparkSession, rows, table, keys, batch_id, snapshot_every)
 
     return publish
 
 
-def _start_complete(agg: DataFrame, table: str, progress: str, finish=None, available_now: bool = True) -> StreamingQuery:
+def _start_updates(
+    agg: DataFrame, table: str, progress: str, keys: list[str], finish=None, available_now: bool = True
+) -> StreamingQuery:
+    """Run a streaming aggregation in update mode: each batch publishes only the keys it changed."""
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", progress)
-        .foreachBatch(_publish_complete(table, finish))
+        .foreachBatch(_publish_changes(table, keys, finish))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    latest = latest_version(spark, table)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+def _latest(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    rows = current_rows(spark, table, keys)
+    return rows if rows is not None else spark.createDataFrame([], schema)
 
 
 def start_branch_means(lines: DataFrame, table: str, progress: str, available_now: bool = True) -> StreamingQuery:
@@ -159,39 +171,44 @@ def start_branch_means(lines: DataFrame, table: str, progress: str, available_no
     agg = decimal_bills(lines).groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("total")
     )
-    return _start_complete(
-        agg, table, progress, lambda b: b.withColumn("avg_amount", F.col("total") / F.col("bills")), available_now
+    return _start_updates(
+        agg,
+        table,
+        progress,
+        ["branch_id"],
+        lambda b: b.withColumn("avg_amount", F.col("total") / F.col("bills")),
+        available_now,
     )
 
 
 def streaming_branch_means(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "stream-branch-means")
     _run(start_branch_means(stream_table(spark, folder, "bill_lines"), out, ck))
-    return _latest(spark, out, "branch_id string, bills bigint, total double, avg_amount double")
+    return _latest(spark, out, ["branch_id"], "branch_id string, bills bigint, total double, avg_amount double")
 
 
 def start_line_quality_counts(lines: DataFrame, table: str, progress: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``status, lines`` counts of valid, bad-amount and wrong-field-count lines; never fails."""
     agg = bill_fields(lines).groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
-    return _start_complete(agg, table, progress, available_now=available_now)
+    return _start_updates(agg, table, progress, ["status"], available_now=available_now)
 
 
 def streaming_line_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "stream-line-quality")
     _run(start_line_quality_counts(stream_table(spark, folder, "bill_lines"), out, ck))
-    return _latest(spark, out, "status string, lines bigint")
+    return _latest(spark, out, ["status"], "status string, lines bigint")
 
 
 def start_word_count(lines: DataFrame, table: str, progress: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``word, n`` token counts current after each batch."""
     agg = lines.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_complete(agg, table, progress, available_now=available_now)
+    return _start_updates(agg, table, progress, ["word"], available_now=available_now)
 
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "stream-word-count")
     _run(start_word_count(stream_table(spark, folder, "corpus_lines"), out, ck))
-    return _latest(spark, out, "word string, n bigint")
+    return _latest(spark, out, ["word"], "word string, n bigint")
 
 
 # ---------------------------------------------------------------- upserted lists
@@ -210,24 +227,18 @@ def start_inbound_links_upsert(lines: DataFrame, table: str, progress: str, avai
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = batch.groupBy("dest").agg(F.collect_list("src").alias("_new"))
-        previous = latest_version(spark, table, before=batch_id)
+        previous = current_rows(spark, table, ["dest"], before=batch_id, only=touched)
         if previous is None:
-            merged = touched.select("dest", F.sort_array("_new").alias("src_list"))
+            changes = touched.select("dest", F.sort_array("_new").alias("src_list"))
         else:
-            merged = (
-                previous.join(touched, "dest", "full")
-                .select(
-                    "dest",
-                    F.sort_array(
-                        F.concat(
-                            F.coalesce("src_list", F.array().cast("array<string>")),
-                            F.coalesce("_new", F.array().cast("array<string>")),
-                        )
-                    ).alias("src_list"),
-                )
+            changes = touched.join(previous, "dest", "left").select(
+                "dest",
+                F.sort_array(F.concat(F.coalesce("src_list", F.array().cast("array<string>")), F.col("_new"))).alias(
+                    "src_list"
+                ),
             )
-        # Materialize first: the new version is computed from the table it is written to.
-        commit_version(checkpoint(merged), table, batch_id)
+        # Materialize first: the changes are computed from the table they are written to.
+        merge_rows(spark, checkpoint(changes), table, ["dest"], batch_id, SNAPSHOT_EVERY)
 
     writer = edges.writeStream.option("checkpointLocation", progress).foreachBatch(upsert)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -236,7 +247,7 @@ def start_inbound_links_upsert(lines: DataFrame, table: str, progress: str, avai
 def streaming_inbound_links_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _folders(spark, "stream-inbound-upsert")
     _run(start_inbound_links_upsert(stream_table(spark, folder, "link_lines"), out, ck))
-    table = _latest(spark, out, "dest string, src_list array<string>")
+    table = _latest(spark, out, ["dest"], "dest string, src_list array<string>")
     return table.select("dest", F.concat(F.lit("("), F.array_join("src_list", ","), F.lit(")")).alias("sources"))
 
 

@@ -11,7 +11,7 @@ from linework.operators import graph
 from linework.plans import bills, corpus, grades, links
 from linework.sources.layouts import link_edges
 from linework.streaming import jobs as streaming
-from linework.streaming.tables import latest_version
+from linework.streaming.tables import current_rows, merge_rows
 
 
 @pytest.fixture(scope="module")
@@ -87,11 +87,11 @@ def test_restart_resumes_without_double_counting(spark, small, scratch):
         q.awaitTermination()
 
     run()
-    after_first = latest_version(spark, table).agg(F.sum("n")).first()[0]
+    after_first = current_rows(spark, table, ["word"]).agg(F.sum("n")).first()[0]
     pq.write_table(second, os.path.join(src, "part-2.parquet"))
     run()
     run()
-    got = as_set(latest_version(spark, table), "word", "n")
+    got = as_set(current_rows(spark, table, ["word"]), "word", "n")
     assert got == as_set(corpus.word_count(spark, small), "word", "n")
     assert 0 < after_first < sum(n for _, n in got)
 
@@ -110,6 +110,33 @@ def test_upsert_resumes_and_merges_batches(spark, small, scratch):
     run()
     pq.write_table(second, os.path.join(src, "part-2.parquet"))
     run()
-    got = latest_version(spark, table).select("dest", F.concat(F.lit("("), F.array_join("src_list", ","), F.lit(")")).alias("s"))
+    got = current_rows(spark, table, ["dest"]).select("dest", F.concat(F.lit("("), F.array_join("src_list", ","), F.lit(")")).alias("s"))
     want = graph.inbound_links(link_edges(spark.read.parquet(os.path.join(small, "link_lines.parquet"))))
     assert as_set(got, "dest", "s") == as_set(want, "dest", "sources")
+
+
+def test_keyed_table_merges_changes_snapshots_and_replays(spark, scratch):
+    # made-up keyed rows: each batch carries only the keys it changed
+    table = f"{scratch}/keyed"
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("b", 2)],
+        [("c", 1)],
+        [("a", 5)],
+        [],
+        [("d", 1), ("b", 3)],
+    ]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n bigint")
+        merge_rows(spark, df, table, ["k"], batch_id, snapshot_every=2)
+        expected.update(dict(rows))
+        got = {r.k: r.n for r in current_rows(spark, table, ["k"]).collect()}
+        assert got == expected, batch_id
+    # a replayed batch rewrites its own partition: no second copy, same state
+    merge_rows(spark, spark.createDataFrame(batches[3], "k string, n bigint"), table, ["k"], 3, snapshot_every=2)
+    assert {r.k: r.n for r in current_rows(spark, table, ["k"]).collect()} == expected
+    # readers of an older version see only the batches before it
+    assert {r.k: r.n for r in current_rows(spark, table, ["k"], before=2).collect()} == {"a": 1, "b": 2}
+    kinds = {(r.batch_id, r.kind) for r in spark.read.parquet(table).select("batch_id", "kind").distinct().collect()}
+    assert (2, "full") in kinds and (4, "full") in kinds and (1, "changes") in kinds
