@@ -8,9 +8,10 @@ no row is counted twice or missed.
 
 * Row-wise jobs (non-A marks, de-duplicated bill lines) append to a
   Parquet file sink, which commits each batch exactly once.
-* Aggregating jobs keep their state in the state store and publish the
-  full, small result after every batch as a new version of a table
-  (:mod:`linework.streaming.tables`).
+* Aggregating jobs keep their running totals in the state store and run
+  in update mode: each batch publishes only the keys it changed to a keyed
+  table that is merged on read (:mod:`linework.streaming.tables`). The
+  inbound-link upsert merges each batch's lists into the rows it touches.
 * The daily totals job closes each bill day with an event-time timeout
   and appends it once.
 
