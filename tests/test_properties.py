@@ -193,3 +193,25 @@ def test_distributed_rank_matches_a_global_window(spark):
     got = {r.k: r.rank for r in rank_ascending(df, "v").collect()}
     want = {r.k: r.rank for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.col("v").asc()))).collect()}
     assert got == want
+
+
+def test_range_partitioned_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from linework.operators.aggregates import exact_median
+
+    # made-up values: one key holds 40% of rows, a null key, null values, 1- and 2-value keys
+    rng = random.Random(3)
+    rows = []
+    for _ in range(8000):
+        key = "hot" if rng.random() < 0.4 else rng.choice(["a", "b", "c", None])
+        rows.append((key, rng.choice([None, rng.randint(-50, 500) / 4])))
+    rows += [("single", 7.0), ("pair", 1.0), ("pair", 4.0), ("only_nulls", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.bills, r.median_amount) for r in exact_median(df, "k", "v").collect()}
+    groups = defaultdict(list)
+    for key, value in rows:
+        if value is not None:
+            groups[key].append(value)
+    assert got == {key: (len(vs), statistics.median(vs)) for key, vs in groups.items()}
