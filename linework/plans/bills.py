@@ -13,7 +13,7 @@ landing tables registered as views; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions.fields import day_from_path
@@ -219,6 +219,71 @@ FROM valid GROUP BY 1, 2
 """
 
 
+def branch_weekly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """``branch_id, week, bills, total, avg_amount, change`` per branch and week of the bill day.
+
+    ``week`` is the Monday starting the ISO week of the day in the file
+    path; loader copies are collapsed, so each bill counts once. ``change``
+    is the mean minus the mean of the branch's previous week with bills
+    (null for its first week). The window runs over weekly rows, a few per
+    branch, never over bills.
+    """
+    bills = first_copy(valid_bills(spark, folder))
+    week = F.date_trunc("week", day_from_path("file_name")).cast("date")
+    weekly = (
+        bills.withColumn("week", week)
+        .where(F.col("week").isNotNull())
+        .groupBy("branch_id", "week")
+        .agg(F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("total"))
+        .withColumn("avg_amount", F.col("total") / F.col("bills"))
+    )
+    previous = F.lag("avg_amount").over(Window.partitionBy("branch_id").orderBy("week"))
+    return weekly.withColumn("change", F.col("avg_amount") - previous)
+
+
+BRANCH_WEEKLY_MEANS_SQL = VALID_BILLS_SQL + r""", d AS (SELECT DISTINCT line_id, file_name, branch_id, amount FROM valid),
+w AS (
+  SELECT branch_id, amount,
+         CAST(date_trunc('week', CAST(nullif(regexp_extract(file_name, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE)) AS DATE) AS week
+  FROM d
+), g AS (
+  SELECT branch_id, week, count(*) AS bills, sum(amount) AS total, sum(amount) / count(*) AS avg_amount
+  FROM w WHERE week IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, avg_amount - lag(avg_amount) OVER (PARTITION BY branch_id ORDER BY week) AS change FROM g
+"""
+
+
+def bill_amount_outliers(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
+    """Bills more than ``threshold`` median absolute deviations from their branch's median.
+
+    ``line_id, branch_id, amount, median_amount, mad, deviations`` for each
+    distinct bill with ``|amount - median| > threshold * mad``; branches
+    whose MAD is 0 flag nothing. Both medians are exact and distributed
+    (:func:`linework.operators.aggregates.exact_median`); the bills are
+    materialized once since they are read three times.
+    """
+    bills = checkpoint(first_copy(valid_bills(spark, folder)).select("line_id", "branch_id", "amount"))
+    medians = exact_median(bills, "branch_id", "amount", "median_amount").select("branch_id", "median_amount")
+    dev = bills.join(medians, "branch_id").withColumn("_dev", F.abs(F.col("amount") - F.col("median_amount")))
+    mads = exact_median(dev, "branch_id", "_dev", "mad").select("branch_id", "mad")
+    return (
+        dev.join(mads, "branch_id")
+        .where((F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad")))
+        .select("line_id", "branch_id", "amount", "median_amount", "mad", (F.col("_dev") / F.col("mad")).alias("deviations"))
+    )
+
+
+BILL_AMOUNT_OUTLIERS_SQL = VALID_BILLS_SQL + """, d AS (SELECT DISTINCT line_id, branch_id, amount FROM valid),
+m AS (SELECT branch_id, median(amount) AS median_amount FROM d GROUP BY 1),
+dv AS (SELECT d.*, m.median_amount, abs(d.amount - m.median_amount) AS dev FROM d JOIN m USING (branch_id)),
+md AS (SELECT branch_id, median(dev) AS mad FROM dv GROUP BY 1)
+SELECT line_id, branch_id, amount, median_amount, mad, dev / mad AS deviations
+FROM dv JOIN md USING (branch_id)
+WHERE mad > 0 AND dev > 3.0 * mad
+"""
+
+
 def duplicate_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, file_name, line_no, copies`` for every line the loader delivered more than once."""
     lines = read_table(spark, folder, "bill_lines")

@@ -123,6 +123,25 @@ FROM corpus_lines WHERE regexp_matches(line, '[^\x00-\x20]') GROUP BY 1 HAVING c
 """
 
 
+def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, word, n``: token counts within each corpus file, each line counted once.
+
+    This is the word count run over every file separately; loader copies of
+    a line are collapsed first, so a file counts its own text once. Grouping
+    by ``(file_name, word)`` spreads even a very large file over all tasks.
+    """
+    lines = first_copy(corpus(spark, folder))
+    words = lines.select("file_name", F.explode(tokens("line")).alias("word"))
+    return words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+WORD_COUNT_BY_FILE_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, file_name, line FROM corpus_lines),
+t AS (SELECT file_name, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM l)
+SELECT file_name, word, count(*) AS n FROM t GROUP BY 1, 2
+"""
+
+
 def corpus_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, lines, empty_lines, tokens, chars, max_line_no`` per file, copies collapsed."""
     lines = first_copy(corpus(spark, folder))

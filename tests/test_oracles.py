@@ -62,6 +62,9 @@ CASES = {
     "top_words_per_file": (corpus.top_words_per_file, corpus.TOP_WORDS_PER_FILE_SQL, False),
     "repeated_corpus_lines": (corpus.repeated_corpus_lines, corpus.REPEATED_CORPUS_LINES_SQL, False),
     "corpus_file_stats": (corpus.corpus_file_stats, corpus.CORPUS_FILE_STATS_SQL, False),
+    "branch_weekly_means": (bills.branch_weekly_means, bills.BRANCH_WEEKLY_MEANS_SQL, False),
+    "bill_amount_outliers": (bills.bill_amount_outliers, bills.BILL_AMOUNT_OUTLIERS_SQL, False),
+    "word_count_by_file": (corpus.word_count_by_file, corpus.WORD_COUNT_BY_FILE_SQL, False),
     # end states of the incremental merge and of the streaming jobs
     "branch_totals_merge": (merge.branch_totals_merge, bills.BRANCH_TOTALS_SQL, False),
     "streaming_word_count": (streaming.streaming_word_count, corpus.WORD_COUNT_SQL, False),
