@@ -19,6 +19,9 @@ def build_session(app: str = "linework", master: str | None = None, shuffle_part
     Adaptive execution re-plans joins and coalesces small shuffle
     partitions at run time and splits skewed join partitions; timestamps
     are UTC; ANSI mode makes bad casts and out-of-range indices fail.
+    Streaming state lives in RocksDB, which spills to local disk and
+    checkpoints only its changes, so large state (every ``line_id`` a
+    de-duplicating stream has seen) is not bounded by executor memory.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -30,6 +33,11 @@ def build_session(app: str = "linework", master: str | None = None, shuffle_part
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
