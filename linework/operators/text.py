@@ -102,3 +102,40 @@ def top_words_per_group(df: DataFrame, group: str, k: int = 10, line: str = "lin
     counts = word_tokens(df, line, (group,)).groupBy(group, "word").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col("word").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+# Unicode general-category major classes counted by char_class_counts, as
+# output column and Java regex property: letters L, marks M, numbers N,
+# punctuation P, symbols S, separators Z. Everything else (controls such as
+# tab, format characters, unassigned code points) is counted as "other".
+CHAR_CLASSES = (
+    ("letters", "L"),
+    ("marks", "M"),
+    ("numbers", "N"),
+    ("punctuation", "P"),
+    ("symbols", "S"),
+    ("separators", "Z"),
+)
+
+
+def char_class_counts(df: DataFrame, group: str, line: str = "line") -> DataFrame:
+    """``group, chars, letters, marks, numbers, punctuation, symbols, separators, other``.
+
+    Code points per Unicode general-category class, summed per ``group``.
+    Each class is counted per line as the length removed by deleting that
+    class, so the work is one regex pass per class inside the scan stage;
+    ``other`` is the rest, so the classes always add up to ``chars``.
+    """
+    text = F.col(line)
+    length = code_point_length(line)
+    counts = [
+        (length - code_point_length(F.regexp_replace(text, rf"\p{{{prop}}}", ""))).alias(name)
+        for name, prop in CHAR_CLASSES
+    ]
+    per_line = df.select(group, length.alias("chars"), *counts)
+    names = [name for name, _ in CHAR_CLASSES]
+    summed = per_line.groupBy(group).agg(
+        F.sum("chars").cast("bigint").alias("chars"), *[F.sum(n).cast("bigint").alias(n) for n in names]
+    )
+    other = F.col("chars") - sum((F.col(n) for n in names), F.lit(0))
+    return summed.withColumn("other", other.cast("bigint"))

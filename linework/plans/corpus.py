@@ -142,6 +142,15 @@ SELECT file_name, word, count(*) AS n FROM t GROUP BY 1, 2
 """
 
 
+def char_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus file, code points by Unicode class: letters, marks, numbers, punctuation, symbols, separators, other.
+
+    Copies are collapsed, so each file counts its own text once; ``chars``
+    equals the file's character total in :func:`corpus_file_stats`.
+    """
+    return text.char_class_counts(first_copy(corpus(spark, folder)), "file_name")
+
+
 def corpus_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, lines, empty_lines, tokens, chars, max_line_no`` per file, copies collapsed."""
     lines = first_copy(corpus(spark, folder))

@@ -215,3 +215,44 @@ def test_range_partitioned_median_matches_brute_force(spark):
         if value is not None:
             groups[key].append(value)
     assert got == {key: (len(vs), statistics.median(vs)) for key, vs in groups.items()}
+
+
+CLASS_OF = {"L": "letters", "M": "marks", "N": "numbers", "P": "punctuation", "S": "symbols", "Z": "separators"}
+
+
+def brute_char_classes(lines):
+    import unicodedata
+
+    out = Counter()
+    for line in lines:
+        for ch in line:
+            out[CLASS_OF.get(unicodedata.category(ch)[0], "other")] += 1
+            out["chars"] += 1
+    return out
+
+
+def test_char_classes_match_unicode_categories(spark, lines_df):
+    # made-up text from long-assigned code points: accents (precomposed and
+    # combining), digits, punctuation, currency and emoji, a tab, a no-break
+    # space, a zero-width space, an empty line
+    made_up = ["Ab1 ,\t€😀é́​", "", "ΣΟΦΟΣ 42% ¿qué?", "٣ ١ ½ Ⅻ", "日本語 — ‘x’"]
+    df = lines_df(made_up)
+    row = text.char_class_counts(df, "file_name").collect()[0].asDict()
+    want = brute_char_classes(made_up)
+    for column in ["chars", *CLASS_OF.values(), "other"]:
+        assert row[column] == want[column], column
+
+
+def test_char_classes_add_up_per_corpus_file(spark):
+    folder = data_dir("sf0.001")
+    classes = {r.file_name: r for r in corpus.char_class_counts(spark, folder).collect()}
+    stats = {r.file_name: r.chars for r in corpus.corpus_file_stats(spark, folder).collect()}
+    assert classes and set(classes) == set(stats)
+    lines = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/corpus_lines.parquet").dropDuplicates(["line_id"]).collect():
+        lines[r.file_name].append(r.line or "")
+    for name, r in classes.items():
+        parts = r.letters + r.marks + r.numbers + r.punctuation + r.symbols + r.separators + r.other
+        assert r.chars == stats[name] == parts
+        want = brute_char_classes(lines[name])
+        assert all(r[column] == want[column] for column in ["chars", *CLASS_OF.values(), "other"]), name
