@@ -73,7 +73,8 @@ def low_rank_predictions(cells: DataFrame, rank: int = 8, seed: int = 42, max_it
     saw. Cells of a row or column with no training cell get no prediction
     (cold start) and are left out.
     """
-    keyed = cells.withColumn("_cell", F.concat_ws("\u0000", "i", "j"))
+    # The label indexers, ALS and scoring each read the cells; materialize once.
+    keyed = checkpoint(cells.withColumn("_cell", F.concat_ws("\u0000", "i", "j")))
     row_ix = StringIndexer(inputCol="i", outputCol="_r", handleInvalid="keep")
     col_ix = StringIndexer(inputCol="j", outputCol="_c", handleInvalid="keep")
     split = in_training_split(F.col("_cell"), seed, 90)
