@@ -107,20 +107,6 @@ def decimal_or_null(text: Column | str) -> Column:
     return F.when(is_decimal_text(text), java_trim(text).cast("double"))
 
 
-def decimal_or_fail(text: Column | str, what: str) -> Column:
-    """Parse a decimal amount like :func:`decimal_or_null`, failing on bad text."""
-    text = _col(text)
-    return F.when(is_decimal_text(text), java_trim(text).cast("double")).otherwise(
-        F.raise_error(F.concat(F.lit(f"bad {what}: '"), F.coalesce(text, F.lit("<missing>")), F.lit("'")))
-    )
-
-
-def require(condition: Column, value: Column, message: Column | str) -> Column:
-    """``value`` where ``condition`` holds; otherwise fail the job."""
-    msg = F.lit(message) if isinstance(message, str) else message
-    return F.when(condition, value).otherwise(F.raise_error(msg))
-
-
 def day_from_path(path: Column | str) -> Column:
     """The ``YYYY-MM-DD`` folder of a landing file path, as a date."""
     text = F.regexp_extract(_col(path), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
