@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.functions.fields import day_from_path
 from linework.session import checkpoint, fresh_dir, path_exists
 from linework.sources.landing import read_table
 from linework.sources.layouts import decimal_bills
@@ -85,12 +84,17 @@ def branch_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def branch_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every bill file in three monthly batches, then once more (a no-op), into a new target."""
+    """Apply every bill file in three batches, then once more (a no-op), into a new target.
+
+    Files are split into batches by a hash of their name, so the batches do
+    not depend on which days the data covers; the second run's filter also
+    matches the first batch's files, which the merge must skip.
+    """
     target = fresh_dir(spark, "branch-totals")
     lines = read_table(spark, folder, "bill_lines")
-    month = F.month(day_from_path("file_name"))
-    merge_new_bill_files(lines, target, month == 1)
-    merge_new_bill_files(lines, target, month <= 2)
+    batch = F.pmod(F.xxhash64("file_name"), F.lit(3))
+    merge_new_bill_files(lines, target, batch == 0)
+    merge_new_bill_files(lines, target, batch <= 1)
     merge_new_bill_files(lines, target)
     merge_new_bill_files(lines, target)
     return branch_totals(spark, target)
