@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.functions.fields import java_trim
+from linework.functions.fields import field, java_trim, split_fields
 from linework.operators.records import distinct_sorted_list, exclude_value, first_copy, group_concat, record_quality
 from linework.session import fresh_dir
 from linework.sources.landing import read_table
 from linework.sources.layouts import mark_fields, marks, students
 
+# The grade scale, best to worst.
+GRADES = ("O", "A+", "A", "B+", "B", "C", "P", "F")
+
 # DuckDB: a line split at ',' with trailing empty fields dropped.
 SPLIT_SQL = "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ','), ',') END"
 
@@ -179,3 +182,58 @@ SELECT grade, count(*) AS records,
        avg(CASE WHEN regexp_full_match(s2, '[0-9]+') AND CAST(s2 AS HUGEINT) <= 100 THEN CAST(s2 AS DOUBLE) END) AS mean_score2
 FROM s GROUP BY 1
 """
+
+
+def student_grade_by_roll(spark: SparkSession, folder: str) -> DataFrame:
+    """``roll, term, lines, best_grade, previous_best_grade, change`` per student and term.
+
+    A student is the roll number (field 1, trimmed); the term is the number
+    after ``term-`` in the file path. Copies are collapsed, and only lines
+    whose grade (field 3, trimmed and upper-cased) is on the grade scale
+    count. ``best_grade`` is the best of the term's grades, and ``change``
+    compares it with the student's previous graded term: ``up``, ``down``
+    or ``same`` (null for the first). The window runs over one row per
+    (student, term), so even a student with very many lines costs a few rows.
+    """
+    lines = first_copy(read_table(spark, folder, "mark_lines"))
+    parts = lines.select(F.col("file_name"), split_fields("line", ",").alias("_f"))
+    graded = parts.select(
+        java_trim(field("_f", 1)).alias("roll"),
+        F.regexp_extract("file_name", r"term-([0-9]+)", 1).cast("int").alias("term"),
+        F.array_position(F.array(*[F.lit(g) for g in GRADES]), F.upper(java_trim(field("_f", 3)))).alias("_pos"),
+    ).where((F.col("_pos") > 0) & (F.col("roll") != ""))
+    terms = graded.groupBy("roll", "term").agg(F.count(F.lit(1)).alias("lines"), F.min("_pos").alias("_best"))
+    previous = F.lag("_best").over(Window.partitionBy("roll").orderBy("term"))
+    scale = F.array(*[F.lit(g) for g in GRADES])
+    return terms.withColumn("_prev", previous).select(
+        "roll",
+        "term",
+        "lines",
+        F.element_at(scale, F.col("_best").cast("int")).alias("best_grade"),
+        F.when(F.col("_prev").isNotNull(), F.element_at(scale, F.col("_prev").cast("int"))).alias("previous_best_grade"),
+        F.when(F.col("_prev").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_best") < F.col("_prev"), F.lit("up"))
+        .when(F.col("_best") > F.col("_prev"), F.lit("down"))
+        .otherwise(F.lit("same"))
+        .alias("change"),
+    )
+
+
+STUDENT_GRADE_BY_ROLL_SQL = f"""
+WITH m AS (SELECT DISTINCT line_id, file_name, line FROM mark_lines),
+p AS (SELECT file_name, {SPLIT_SQL} AS f FROM m),
+g AS (
+  SELECT {TRIM_SQL.format("f[1]")} AS roll,
+         CAST(regexp_extract(file_name, 'term-([0-9]+)', 1) AS INTEGER) AS term,
+         list_position(['O', 'A+', 'A', 'B+', 'B', 'C', 'P', 'F'], upper({TRIM_SQL.format("f[3]")})) AS pos
+  FROM p
+), t AS (
+  SELECT roll, term, count(*) AS lines, min(pos) AS best
+  FROM g WHERE pos > 0 AND roll <> '' GROUP BY 1, 2
+), w AS (SELECT *, lag(best) OVER (PARTITION BY roll ORDER BY term) AS prev FROM t)
+SELECT roll, term, lines,
+       ['O', 'A+', 'A', 'B+', 'B', 'C', 'P', 'F'][best] AS best_grade,
+       ['O', 'A+', 'A', 'B+', 'B', 'C', 'P', 'F'][prev] AS previous_best_grade,
+       CASE WHEN prev IS NULL THEN NULL WHEN best < prev THEN 'up' WHEN best > prev THEN 'down' ELSE 'same' END AS change
+FROM w
+"""

@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.records import first_copy
+from linework.plans.grades import GRADES
 from linework.plans.matrices import coordinate_matrix_sum
 from linework.session import checkpoint
 from linework.sources.landing import read_table
 from linework.sources.layouts import students
 
-# The grade scale, best to worst.
-GRADES = ("O", "A+", "A", "B+", "B", "C", "P", "F")
 
 
 def in_training_split(key: Column, seed: int = 42, train_percent: int = 80) -> Column:

@@ -65,6 +65,7 @@ CASES = {
     "branch_weekly_means": (bills.branch_weekly_means, bills.BRANCH_WEEKLY_MEANS_SQL, False),
     "bill_amount_outliers": (bills.bill_amount_outliers, bills.BILL_AMOUNT_OUTLIERS_SQL, False),
     "word_count_by_file": (corpus.word_count_by_file, corpus.WORD_COUNT_BY_FILE_SQL, False),
+    "student_grade_by_roll": (grades.student_grade_by_roll, grades.STUDENT_GRADE_BY_ROLL_SQL, False),
     # end states of the incremental merge and of the streaming jobs
     "branch_totals_merge": (merge.branch_totals_merge, bills.BRANCH_TOTALS_SQL, False),
     "streaming_word_count": (streaming.streaming_word_count, corpus.WORD_COUNT_SQL, False),
