@@ -102,3 +102,16 @@ def test_case_folding_uses_arrow_batches(spark):
 def test_filter_reaches_the_scan(spark):
     df = spark.read.parquet(f"{data_dir('sf0.001')}/bill_lines.parquet").where(F.col("line_id") > 10).select("line")
     assert re.search(r"PushedFilters: \[[^\]]*line_id", plan_text(df))
+
+
+def test_median_windows_are_per_key_and_range_partition(spark):
+    from linework.operators.aggregates import exact_median
+
+    # made-up values: one hot key and a few small ones
+    rows = [("hot" if i % 3 else f"k{i % 7}", float(i % 101)) for i in range(3000)]
+    median = exact_median(spark.createDataFrame(rows, "k string, v double"), "k", "v")
+    plan = median._jdf.queryExecution().executedPlan().toString()
+    running = [line for line in plan.splitlines() if "windowspecdefinition" in line and "_run" in line]
+    assert running
+    assert all("windowspecdefinition(k#" in line and "_pid" in line for line in running)
+    assert median.count() == 8
