@@ -115,3 +115,11 @@ def test_median_windows_are_per_key_and_range_partition(spark):
     assert running
     assert all("windowspecdefinition(k#" in line and "_pid" in line for line in running)
     assert median.count() == 8
+
+
+def test_grade_change_window_runs_over_term_rows(spark):
+    plan = grades.student_grade_by_roll(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    window_at = next(i for i, line in enumerate(lines) if "lag(" in line and "windowspecdefinition" in line)
+    # the window sits above (is fed by) the final per-(roll, term) aggregation
+    assert any("HashAggregate" in line for line in lines[window_at + 1 :])
