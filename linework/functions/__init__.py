@@ -1,0 +1 @@
+"""Column expressions for delimited fields and free text."""

@@ -1,0 +1 @@
+"""DataFrame operators: text statistics, grouped aggregates, records, sparse matrices and graphs."""

@@ -1,0 +1 @@
+"""Writers and readers for the tab-separated text layout of the batch jobs."""

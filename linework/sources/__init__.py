@@ -1,0 +1 @@
+"""Readers: text folders, Parquet landing tables and the positional layouts applied on read."""
