@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, packing, sharding, token_files
+from linework.llm import bpe, packing, sharding, substrings, token_files
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -38,3 +38,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents by byte-pair merges and report digests of both."""
     return bpe.encoding_digests(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(WORD_TOKENIZER))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document has and report what stays of each document."""
+    left = substrings.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    digest = F.coalesce(F.sha2("kept", 256), F.col("text_sha256"))
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
