@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, packing, sharding, substrings, token_files
+from linework.llm import bpe, near_duplicates, packing, sharding, substrings, token_files
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -45,3 +45,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     left = substrings.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     digest = F.coalesce(F.sha2("kept", 256), F.col("text_sha256"))
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near copies among all documents and mark the one of each group that stays."""
+    return near_duplicates.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
