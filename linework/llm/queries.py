@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, near_duplicates, packing, sharding, substrings, token_files
+from linework.llm import bpe, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -50,3 +50,13 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group near copies among all documents and mark the one of each group that stays."""
     return near_duplicates.near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 nearest vectors of every twentieth one among all."""
+    return neighbours.nearest_by_curves(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each vector's near copies among all and group them."""
+    return vector_duplicates.vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
