@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
+from linework.llm import bpe, languages, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -60,3 +60,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Count each vector's near copies among all and group them."""
     return vector_duplicates.vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def held_out(doc_id: str) -> F.Column:
+    """Whether a document belongs to the fifth that language models never learn from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages of four fifths of the documents and predict that of each."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = languages.learn_languages(docs.where(~held_out("doc_id")))
+    labelled = languages.label_languages(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
