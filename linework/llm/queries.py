@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, languages, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
+from linework.llm import block_labels, bpe, languages, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -73,3 +73,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.learn_languages(docs.where(~held_out("doc_id")))
     labelled = languages.label_languages(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article text of all web pages."""
+    texts = block_labels.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -59,8 +59,8 @@ def _joined_words(texts: Texts, words: Words, keep: np.ndarray | None = None) ->
 
 
 def _read_texts(docs: DataFrame, window: int, run: int) -> DataFrame:
-    """``doc_id, n_words, text_sha256, runs``: every document with the hashes of its windows' least runs."""
-    names = ["doc_id", "n_words", "text_sha256", "runs"]
+    """``doc_id, text_key, n_words, text_sha256, runs``: every document with the hashes of its windows' least runs."""
+    names = ["doc_id", "text_key", "n_words", "text_sha256", "runs"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,10 +71,11 @@ def _read_texts(docs: DataFrame, window: int, run: int) -> DataFrame:
                 runs = run_hashes(hashes, at, run).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, words.offsets), pa.int32()), pa.array(runs))
                 sums = [hashlib.sha256(x).hexdigest() for x in _joined_words(texts, words)]
-                columns = [batch.column(0).slice(row, end - row), pa.array(np.diff(words.offsets)), pa.array(sums), lists]
+                own = [batch.column(c).slice(row, end - row) for c in (0, 2)]
+                columns = [*own, pa.array(np.diff(words.offsets)), pa.array(sums), lists]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(read, "doc_id long, n_words long, text_sha256 string, runs array<long>")
+    return docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(read, "doc_id long, text_key long, n_words long, text_sha256 string, runs array<long>")
 
 
 def _windows(texts: DataFrame, run: int, longer: int, window: int) -> DataFrame:
@@ -133,12 +134,12 @@ def _repeated(runs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, first_level: int = FIRST_LEVEL) -> DataFrame:
-    """``doc_id, n_words, n_removed, text_sha256, kept``: what stays of each document.
+    """``doc_id, text_key, n_words, n_removed, text_sha256, kept``: what stays of each document.
 
     Every word goes that lies in ``window`` consecutive words which also occur
     in a document of smaller ``doc_id``. ``kept`` has the other words, joined by
     one space, or null if none was removed; ``text_sha256`` is that of all words
-    so joined. Words are separated by ASCII white space. A null text has no
+    so joined, ``text_key`` is ``xxhash64(text)``. Words are separated by ASCII white space. A null text has no
     words; a document without ``doc_id`` is neither changed nor held against
     others.
     """
@@ -175,6 +176,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, first_level: int = FIRST_L
         .join(changed, ["doc_id", "text_sha256"], "left")
         .select(
             "doc_id",
+            "text_key",
             "n_words",
             F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
             "text_sha256",
