@@ -113,7 +113,7 @@ class PairEncoder:
         out: list[np.ndarray] = [None] * len(words)  # type: ignore[list-item]
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         width = 4
-        while len(words) and width // 2 < sizes.max():
+        while len(words) and (width == 4 or width // 2 < sizes.max()):
             chosen = np.flatnonzero((sizes <= width) & (sizes > (width // 2 if width > 4 else 0)))
             for at in range(0, len(chosen), step := max(1, (1 << 18) // width)):
                 some = chosen[at : at + step]
