@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.numbering import number_within
 from linework.llm.tokens import encoded
+from linework.session import checkpoint
 
 
 class OpenSequences:
@@ -157,5 +158,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
 
     Repeated rows are separate documents; an empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer, capacity, end_id)
+    pieces = checkpoint(token_pieces(docs, tokenizer, capacity, end_id))  # dividing them by range reads them twice
     return pack_best_fit(pieces, "length", ["doc_id", "piece"], capacity)
