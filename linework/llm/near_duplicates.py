@@ -8,10 +8,11 @@ compared exhaustively by sketches, a larger one branches again, and independent
 trees are repeated until nearly every similar pair has met. Pairs that look
 similar enough are then confirmed on the full sets.
 
-Equal sets are compared once. Within a large node of documents that are all
-alike, each is paired with its nearest seen one only: that joins them into one
-group without listing all pairs. Where that nearest is not surely similar, every
-possible pair of the document is confirmed.
+Equal sets are compared once. In a large node each document is first paired with
+its nearest seen one only, which joins documents that are all alike without
+listing all their pairs. Once those pairs are confirmed, a second pass takes every
+document that may still belong to another group of its node, and compares its full
+set with those of the whole node.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.membership import rows_near_keys
+from linework.llm.vectors import group_edges, whole_groups
 from linework.llm.words import find_words, mix, range_hashes, run_hashes, run_starts, text_slices, word_hashes
 from linework.operators.graph import connected_components
 from linework.session import checkpoint
@@ -36,7 +38,9 @@ TREES = 12
 #: Documents that a node compares exhaustively.
 NODE_LIMIT = 4096
 #: Sketches estimate a similarity with a standard deviation of 0.04 or less.
-MARGIN, SURE = 0.13, 0.9
+MARGIN = 0.13
+#: Nodes of at most this many documents list all their pairs at once.
+SMALL = 8
 
 _rng = np.random.default_rng(0xC9)
 _MULTIPLIERS = _rng.integers(1, 2**63, FUNCTIONS, dtype=np.uint64) | np.uint64(1)
@@ -105,93 +109,146 @@ def _alike(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((one == others).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
 
 
-def _node_pairs(sketches: np.ndarray, enough: float) -> list[tuple[int, int]]:
-    """Pairs worth confirming in one node, found from the most similar on."""
+def _nearest_pairs(sketches: np.ndarray, enough: float) -> np.ndarray:
+    """Each document of a node with its nearest among those seen before, going on with the nearest each time."""
     count = len(sketches)
     best, nearest = np.full(count, -1.0), np.zeros(count, dtype=np.int64)
-    left, pairs, seen = np.arange(1, count), [], [0]
-    current = 0
+    left, pairs, current = np.arange(1, count), [], 0
     while len(left):
         alike = _alike(sketches[current], sketches[left])
         closer = alike > best[left]
         best[left[closer]], nearest[left[closer]] = alike[closer], current
         at = int(np.argmax(best[left]))
         current, left = int(left[at]), np.delete(left, at)
-        if best[current] >= SURE:
+        if best[current] >= enough:
             pairs.append((current, int(nearest[current])))
-        elif best[current] >= enough:
-            pairs += [(current, seen[i]) for i in np.flatnonzero(_alike(sketches[current], sketches[seen]) >= enough)]
-        seen.append(current)
-    return pairs
-
-
-def _compare_nodes(rows: DataFrame, enough: float) -> DataFrame:
-    """``a, b``: pairs to confirm among rows ``node, row, sketch`` that lie together by node."""
-
-    def pairs(nodes: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
-        starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
-        sizes = np.diff(np.append(starts, len(nodes)))
-        left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        for size in range(2, 9):  # many nodes are small: one pass for all of a size
-            first = starts[sizes == size]
-            for i in range(size if len(first) else 0):
-                for j in range(i):
-                    good = first[_alike(sketches[first + i], sketches[first + j]) >= enough]
-                    left.append(good + i)
-                    right.append(good + j)
-        for first, size in zip(starts[sizes > 8].tolist(), sizes[sizes > 8].tolist()):
-            found = np.array(_node_pairs(sketches[first : first + size], enough), dtype=np.int64).reshape(-1, 2)
-            left.append(first + found[:, 0])
-            right.append(first + found[:, 1])
-        a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    return np.array(pairs, dtype=np.int64).reshape(-1, 2)
+
+
+def _unsettled(sketches: np.ndarray, enough: float, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents of a node may be linked beyond their group, and which others they have to be compared with."""
+    names, counts = np.unique(groups, return_counts=True)
+    open_, partners = np.zeros(len(groups), dtype=bool), np.zeros(len(groups), dtype=bool)
+    for i in np.flatnonzero(groups != names[counts.argmax()]):
+        likely = (groups != groups[i]) & (_alike(sketches[i], sketches) >= enough)
+        open_[i] = likely.any()
+        partners |= likely
+    return open_, partners & ~open_
+
+
+def _by_node(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node", "row").select("node", "row", *columns)
+
+
+def _sketch_matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
+
+
+def _node_pairs(nodes: DataFrame, enough: float) -> DataFrame:
+    """``a, b``: all likely pairs of small nodes, and those of nearest documents in larger ones."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            raw = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
-            part = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), raw)
-            last = int(np.searchsorted(part[0], part[0][-1]))  # the last node may go on in the next batch
-            if last or (held and held[-1][0][-1] != part[0][0]):
-                held.append(tuple(x[:last] for x in part))
-                whole = [np.concatenate(x) for x in zip(*held)]
-                cut = int(np.searchsorted(whole[0], part[0][-1]))
-                yield pairs(*(x[:cut] for x in whole))
-                held = [tuple(x[cut:] for x in whole)] if cut < len(whole[0]) else []
-            held.append(tuple(x[last:] for x in part))
-        if held:
-            yield pairs(*(np.concatenate(x) for x in zip(*held)))
-
-    return rows.select("node", "row", "sketch").mapInArrow(compare, "a long, b long")
-
-
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: pairs of distinct sets that meet in some node and look similar enough."""
-    enough = similarity - MARGIN
+        for part in whole_groups(batches):
+            edges, ids, sketches = group_edges(part.column(0).to_numpy()), part.column(1).to_numpy(), _sketch_matrix(part.column(2))
+            starts, sizes = edges[:-1], np.diff(edges)
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for size in range(2, SMALL + 1):  # most nodes are small: one pass for all of a size
+                first = starts[sizes == size]
+                for i in range(size if len(first) else 0):
+                    for j in range(i):
+                        good = first[_alike(sketches[first + i], sketches[first + j]) >= enough]
+                        found.append(np.column_stack([good + i, good + j]))
+            for first, size in zip(starts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
+                found.append(first + _nearest_pairs(sketches[first : first + size], enough))
+            pairs = np.sort(ids[np.concatenate(found)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], ["a", "b"])
+
+    return _by_node(nodes, "sketch").mapInArrow(compare, "a long, b long")
+
+
+def _unsettled_rows(nodes: DataFrame, enough: float) -> DataFrame:
+    """``node, row, group, open``: documents that may be linked beyond their group, and, not ``open``, their likely partners."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches):
+            edges, groups, sketches = group_edges(part.column(0).to_numpy()), part.column(3).to_numpy(), _sketch_matrix(part.column(2))
+            found = [_unsettled(sketches[a:b], enough, groups[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+            open_, partners = (np.concatenate(x) for x in zip(*found))
+            rows = part.select([0, 1, 3]).append_column("open", pa.array(open_))
+            yield from rows.filter(pa.array(open_ | partners)).to_batches()
+
+    return _by_node(nodes, "sketch", "group").mapInArrow(find, "node long, row long, group long, open boolean")
+
+
+def _links_within(rows: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``a, b``: for each ``open`` row of ``node, row, group, open, text``, a link to every other group of its node that it has."""
+    percent = round(100 * similarity)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches, rows=4096):
+            ids, groups, open_ = (part.column(c).to_numpy() for c in (1, 2, 3))
+            sets = [h[a:b] for _, _, h, o in shingle_sets(part.column(4).combine_chunks(), size) for a, b in zip(o[:-1], o[1:])]
+            edges, links = group_edges(part.column(0).to_numpy()).tolist(), [np.zeros((0, 2), dtype=np.int64)]
+            for first, end in zip(edges[:-1], edges[1:]):
+                counts = np.array([len(s) for s in sets[first:end]])
+                together, starts = np.concatenate(sets[first:end]), np.cumsum(counts) - counts
+                for i in np.flatnonzero(open_[first:end]) + first:
+                    at = np.minimum(np.searchsorted(sets[i], together), len(sets[i]) - 1)
+                    shared = np.add.reduceat((sets[i][at] == together).astype(np.int64), starts)
+                    linked = 100 * shared >= percent * (counts + len(sets[i]) - shared)
+                    linked = np.flatnonzero(linked & (groups[first:end] != groups[i])) + first
+                    linked = linked[np.unique(groups[linked], return_index=True)[1]]
+                    links.append(np.column_stack([np.full(len(linked), ids[i]), ids[linked]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(links).T], ["a", "b"])
+
+    return _by_node(rows, "group", "open", "text").mapInArrow(compare, "a long, b long")
+
+
+def _nodes(sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, row, sketch, size``: the nodes in which distinct sets are compared, none above the limit."""
     sketches = sets.select("row", "sketch")
     rows = sets.select(F.explode("nodes").alias("node"), "row")
-    found = None
+    done = None
     while True:
-        counts = checkpoint(rows.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
-        rows = rows.join(counts, "node").join(sketches, "row")
-        crowded = not counts.where(F.col("_n") > NODE_LIMIT).isEmpty()
-        rows = checkpoint(rows) if crowded else rows
-        together = rows.where(F.col("_n") <= NODE_LIMIT).repartition("node").sortWithinPartitions("node", "row")
-        pairs = _compare_nodes(together, enough)
-        found = checkpoint((pairs if found is None else found.union(pairs)).distinct())
-        if not crowded:
-            return found
+        counts = checkpoint(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+        rows = checkpoint(rows.join(counts, "node").join(sketches, "row").select("node", "row", "sketch", "size"))
+        small = rows.where(F.col("size") <= NODE_LIMIT)
+        done = small if done is None else done.union(small)
+        if counts.where(F.col("size") > NODE_LIMIT).isEmpty():
+            return done
         # crowded nodes branch again, by the sketch's bytes of the functions that the node picks
         odds = F.lit(round(FUNCTIONS * similarity))
         picks = F.filter(F.sequence(F.lit(1), F.lit(FUNCTIONS)), lambda f: F.pmod(F.xxhash64(F.col("node"), f), odds) == 0)
         branch = F.xxhash64("node", "_f", F.substring("sketch", F.col("_f"), F.lit(1)))
-        rows = rows.where(F.col("_n") > NODE_LIMIT).withColumn("_f", F.explode(picks)).select(branch.alias("node"), "row")
+        rows = rows.where(F.col("size") > NODE_LIMIT).withColumn("_f", F.explode(picks)).select(branch.alias("node"), "row")
 
 
-def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``similarity`` alike."""
+def _components(links: DataFrame) -> DataFrame:
+    """``row, group``: the sets that have links, with the smallest row they lead to."""
+    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dest")))
+    return checkpoint(groups.select(F.col("page").alias("row"), F.col("component").alias("group")))
+
+
+def _linked_groups(docs: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``row, group`` of all distinct sets that are linked with others."""
+    enough = similarity - MARGIN
+    nodes = _nodes(sets, similarity)
+    pairs = checkpoint(_node_pairs(nodes, enough).distinct())
+    texts = _texts_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), size)
+    links = checkpoint(_confirmed(pairs, texts, size, similarity))
+    groups = _components(links)
+    large = nodes.where(F.col("size") > SMALL).join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
+    unsettled = checkpoint(_unsettled_rows(large, enough))
+    if unsettled.isEmpty():
+        return groups
+    texts = _texts_of(docs, sets, unsettled.select("row").distinct(), size)
+    rows = unsettled.join(texts, "row")
+    more = checkpoint(_links_within(rows, size, similarity).distinct())
+    return groups if more.isEmpty() else _components(links.union(more))
+
+
+def _texts_of(docs: DataFrame, sets: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """``row, text`` of some of the distinct sets."""
     names = ["doc_id", "text", "sum_a", "sum_b"]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,10 +257,13 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, si
                 columns = [batch.column(c).slice(row, end - row) for c in (0, 1)]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(x) for x in _sums(hashes, offsets)], names)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = checkpoint(wanted.join(sets.select("row", "doc_id", "sum_a", "sum_b"), "row"))
+    wanted = checkpoint(rows.join(sets.select("row", "doc_id", "sum_a", "sum_b"), "row"))
     near = rows_near_keys(docs, wanted, "doc_id").mapInArrow(identify, "doc_id long, text string, sum_a long, sum_b long")
-    texts = checkpoint(near.join(wanted, ["doc_id", "sum_a", "sum_b"]).dropDuplicates(["row"]).select("row", "text"))
+    return checkpoint(near.join(wanted, ["doc_id", "sum_a", "sum_b"]).dropDuplicates(["row"]).select("row", "text"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs whose full shingle sets are at least ``similarity`` alike."""
     percent = round(100 * similarity)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,10 +298,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75, shingle: in
     copies = checkpoint(copies.where("_n > 1").select(*equal, F.col("_first.doc_id").alias("first_id"), F.col("_first.row").alias("first")))
     linked = checkpoint(linked.join(copies, equal, "left").withColumn("first", F.coalesce("first", "row")))
     sets = linked.where("row = first")
-    pairs = _candidates(sets, similarity)
-    links = checkpoint(_confirmed(docs, sets, pairs, shingle, similarity))
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dest")))
-    groups = checkpoint(groups.select(F.col("page").alias("first"), "component"))
+    groups = _linked_groups(docs, sets, shingle, similarity).withColumnsRenamed({"row": "first", "group": "component"})
     named = groups.join(sets.select("first", "doc_id"), "first")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("group_id"))
     named = checkpoint(named.join(smallest, "component").select("first", "group_id"))
