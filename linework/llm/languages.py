@@ -50,9 +50,12 @@ def _features(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _emissions(model: LanguageModel, texts: Texts, words: Words) -> np.ndarray:
     """Score of every language for every word."""
     own, grams = _features(texts, words)
-    upto = np.zeros((len(grams) + 1, len(model.languages)))
-    np.cumsum(model.weights[3][grams], axis=0, out=upto[1:])
-    return sum(model.weights[k][own[k]] for k in range(3)) + upto[words.ends] - upto[words.starts]
+    scores = sum(model.weights[k][own[k]] for k in range(3))
+    if len(scores):
+        ends = np.minimum(words.ends, len(grams) - 1)  # only the last word can end with the data
+        spans = np.column_stack([words.starts, ends]).ravel()
+        scores += np.add.reduceat(model.weights[3][grams], spans, axis=0)[::2]
+    return scores
 
 
 def _chain_layout(offsets: np.ndarray, length: int) -> tuple[np.ndarray, int]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from linework.llm.words import BYTE_CODES, HashIndex, Texts, gather, range_hashes, text_slices
 
 #: Distinct chunks remembered by a process before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_200_000
 #: Bytes that may begin another kind of white space; a chunk doesn't begin before them.
 _UNSURE = np.zeros(256, dtype=bool)
 _UNSURE[[*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -64,7 +64,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index, self.ids, self.used = HashIndex(), np.zeros(1 << 20, dtype=np.uint32), 0
+        self.index, self.ids, self.used = HashIndex(21), np.zeros(1 << 20, dtype=np.uint32), 0
         self.offsets = np.zeros(REMEMBERED * 5 // 4, dtype=np.int64)
 
     def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
