@@ -37,7 +37,9 @@ def main(argv: list[str]) -> int:
         return 2
     spark = build_session(app=f"linework-{name}")
     try:
-        runner(read_lines(spark, args[0]), *args[1:], **extra)
+        result = runner(read_lines(spark, args[0]), *args[1:], **extra)
+        if isinstance(result, tuple):  # a job that also reports counts
+            print(*(f"{count} = {n}" for count, n in result[1].items()), sep="\n")
     except Exception as exc:
         print(f"{name} failed: {exc}", file=sys.stderr)
         return 1

@@ -219,6 +219,8 @@ def page_rank(
         dangling_mass = stats["dmass"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"page ranks still change by more than {tol} after {max_iter} steps")
     trans.unpersist()
     if held is not None:
         ranks = checkpoint(ranks)
@@ -268,7 +270,7 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
     return pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``page, component, size``: weakly connected components.
 
     A component is named by its smallest page id (UTF-8 byte order). Uses
@@ -279,7 +281,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     base = edges.select(F.col("src").alias("u"), F.col("dest").alias("v")).where(F.col("u") != F.col("v"))
     e = checkpoint(_symmetric(base))
-    for _ in range(max_rounds):
+    while True:
         # large star: connect every larger neighbour to the neighbourhood minimum
         m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("_m"))
         large = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("_m").alias("v"))

@@ -92,18 +92,11 @@ def run_branch_mean_ranking_job(lines: DataFrame, temp: str, output: str) -> Dat
 
     Lines without exactly two fields are skipped. Means are written with
     full double precision, so the staged values read back unchanged.
-    Branch ids containing a tab cannot survive the text round trip and
-    are rejected by stage one.
+    A branch id may contain tabs: staged lines are split at their last one.
     """
     spark = lines.sparkSession
     require_absent(spark, temp, output)
     bills = decimal_bills(lines)
-    bills = bills.withColumn(
-        "branch_id",
-        F.when(~F.col("branch_id").contains("\t"), F.col("branch_id")).otherwise(
-            F.raise_error(F.lit("branch id contains a tab"))
-        ),
-    )
     write_key_values(mean_by_key(bills, "branch_id", "amount"), temp, "branch_id", "avg_amount")
     staged = checkpoint(_read_means(spark, temp))
     ordered = staged.orderBy("avg_amount", "branch_id")
@@ -156,7 +149,7 @@ def run_coordinate_transpose_job(lines: DataFrame, output: str) -> DataFrame:
 def run_tagged_product_3x3_job(lines: DataFrame, output: str, dims: tuple[int, int, int] = (3, 3, 3)) -> DataFrame:
     """A @ B with every index bounded by ``dims``; write value-only ``i,j,v`` lines."""
     require_absent(lines.sparkSession, output)
-    cells = operand_cells(lines, bits=32)
+    cells = operand_cells(lines)
     a = cells.where(F.col("tag") == "A").select("i", "j", "v")
     b = cells.where(F.col("tag") == "B").select("i", "j", "v")
     prod = matrix_multiply(a, b, shape=dims, on_duplicate=None)

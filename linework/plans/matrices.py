@@ -137,7 +137,7 @@ COORDINATE_COLUMN_TOTALS_SQL = COORD_CELLS_SQL + (
 # ---------------------------------------------------------------- tagged operands
 
 
-def operand_cells(lines: DataFrame, bits: int = 64) -> DataFrame:
+def operand_cells(lines: DataFrame, bits: int = 64, tags: tuple[str, ...] = ("A", "B")) -> DataFrame:
     """``tag, i, j, v``: distinct A and B cells, the largest value kept for a repeated cell.
 
     Both operands are parsed and de-duplicated in one aggregation and
@@ -147,7 +147,7 @@ def operand_cells(lines: DataFrame, bits: int = 64) -> DataFrame:
     execution would skip the other; the cells are also reused by
     products that read an operand twice.
     """
-    cells = tagged_cells(lines, bits=bits)
+    cells = tagged_cells(lines, tags, bits)
     return checkpoint(cells.groupBy("tag", "i", "j").agg(F.max("v").alias("v")))
 
 
@@ -199,7 +199,7 @@ GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
 
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """``i, k, v``: nonzero cells of A @ A^T (symmetric)."""
-    a = operands(spark, folder).where(F.col("tag") == "A").select("i", "j", "v")
+    a = operand_cells(read_table(spark, folder, "tagged_lines"), tags=("A",)).select("i", "j", "v")
     gram = matrix_multiply(a, matrix_transpose(a), shape=None, on_duplicate=None)
     return gram.select("i", F.col("j").alias("k"), "v")
 

@@ -57,8 +57,8 @@ def write_values(df: DataFrame, path: str, cols: list[str], sep: str = ",", orde
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``key<TAB>value`` lines back, splitting each at its last tab."""
-    lines = spark.read.text(path)
+    """Read ``key<TAB>value`` lines back, splitting each at its last tab; lines without a tab are skipped."""
+    lines = spark.read.text(path).where(F.col("value").contains("\t"))
     return lines.select(
         F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*\z", 1).alias("key"),
         F.regexp_extract("value", r"\t([^\t]*)\z", 1).alias("value"),

@@ -5,15 +5,16 @@ Each landing table has ``line_id``, ``file_name``, ``line_no`` and ``line``
 twice, so rows with the same ``line_id`` are exact copies.
 
 Tables live as ``<folder>/<name>.parquet``. Batch reads let Catalyst prune
-columns and push filters into the Parquet scan; stream reads watch the
-same folder, filtered to the table's file name, so new files landing under
-it are picked up by the next micro-batch.
+columns and push filters into the Parquet scan. A table may be one file or
+a folder of part files; a stream over a folder picks up files added later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linework.session import is_folder
+
 LANDING_TABLES = (
     "bill_lines",
     "int_bill_lines",
@@ -40,10 +41,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """Streaming read of one table under ``folder``.
 
     The schema is taken from the table as it stands (streaming file sources
-    need one up front); files are matched by the table's file name.
+    need one up front). A table that is a folder is watched for new files; one
+    that is a single file is read once.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

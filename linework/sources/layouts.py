@@ -78,7 +78,8 @@ def decimal_bills(df: DataFrame) -> DataFrame:
     amount = F.when(F.size("_f") != 2, F.lit(None).cast("double")).when(
         is_decimal_text(amount_text), java_trim(amount_text).cast("double")
     ).otherwise(F.raise_error(F.concat(F.lit("bad amount: '"), F.col("line"), F.lit("'"))))
-    return out.withColumn("branch_id", field("_f", 1)).withColumn("amount", amount).drop("_f")
+    # the id depends on the amount, so a bad line fails the job even where only ids are used
+    return out.withColumn("amount", amount).withColumn("branch_id", F.when(F.col("amount").isNotNull(), field("_f", 1))).drop("_f")
 
 
 def int_bills(df: DataFrame) -> DataFrame:
@@ -99,6 +100,7 @@ def int_bills(df: DataFrame) -> DataFrame:
             "amount",
             F.when(n < 2, _short_line(n, 2, "bill")).otherwise(int_or_fail(field("_f", 2), "amount")),
         )
+        .withColumn("branch_id", F.when(F.col("amount").isNotNull(), F.col("branch_id")))
         .drop("_f")
     )
 
@@ -174,6 +176,7 @@ def keyed_cells(df: DataFrame) -> DataFrame:
     return (
         out.withColumn("cell", F.when(n < 2, _short_line(n, 2, "cell")).otherwise(field("_f", 1)))
         .withColumn("v", F.when(n < 2, _short_line(n, 2, "cell")).otherwise(int_or_fail(field("_f", 2), "value")))
+        .withColumn("cell", F.when(F.col("v").isNotNull(), F.col("cell")))
         .drop("_f")
     )
 
@@ -189,6 +192,7 @@ def coordinate_cells(df: DataFrame) -> DataFrame:
         out.withColumn("i", F.when(n < 3, _short_line(n, 3, "coordinate")).otherwise(field("_f", 1)))
         .withColumn("j", F.when(n < 3, _short_line(n, 3, "coordinate")).otherwise(field("_f", 2)))
         .withColumn("v", F.when(n < 3, _short_line(n, 3, "coordinate")).otherwise(int_or_fail(field("_f", 3), "value")))
+        .withColumns({c: F.when(F.col("v").isNotNull(), F.col(c)) for c in ("i", "j")})
         .drop("_f")
     )
 
@@ -212,7 +216,8 @@ def tagged_cells(df: DataFrame, tags: tuple[str, ...] = ("A", "B"), bits: int =
             .when(n < 4, _short_line(n, 4, "operand"))
             .otherwise(int_or_fail(field("_f", pos), f"operand {name}", bits)),
         )
-    return out.drop("_f")
+    valid = F.col("v").isNotNull()
+    return out.withColumns({c: F.when(valid, F.col(c)) for c in ("i", "j")}).drop("_f")
 
 
 # ---------------------------------------------------------------- links

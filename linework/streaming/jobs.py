@@ -12,8 +12,8 @@ no row is counted twice or missed.
   in update mode: each batch publishes only the keys it changed to a keyed
   table that is merged on read (:mod:`linework.streaming.tables`). The
   inbound-link upsert merges each batch's lists into the rows it touches.
-* The daily totals job closes each bill day with an event-time timeout
-  and appends it once.
+* The daily totals job keeps open and closed bill days in one such table;
+  its readers take the closed ones.
 
 The ``streaming_*`` functions run a job to completion over what is in the
 table now (``availableNow``) in new folders of the work area, and return
@@ -22,16 +22,9 @@ the final result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linework.functions.fields import day_from_path
 from linework.functions.text import tokens
@@ -74,11 +67,6 @@ WITH f AS (
 SELECT day, branch_id, count(*) AS bills, sum(amount) AS total FROM valid GROUP BY 1, 2
 """
 
-# Ship this module's per-group state functions to the Python workers by
-# value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -255,108 +243,50 @@ def streaming_inbound_links_upsert(spark: SparkSession, folder: str) -> DataFram
 # ---------------------------------------------------------------- closed days
 
 
-_DAY_STATE = "branches array<string>, bills array<bigint>, totals array<double>, cutoff_ms bigint"
-_DAY_OUT = "day date, branch_id string, bills bigint, total double"
+# ---------------------------------------------------------------- daily totals
 
-# Rows of one bill day are spread over this many state groups, so a busy
-# branch or day never funnels into one task.
-DAY_BUCKETS = 32
 
-_NO_ROWS = pd.DataFrame(
-    {
-        "day": pd.Series([], dtype="object"),
-        "branch_id": pd.Series([], dtype="object"),
-        "bills": pd.Series([], dtype="int64"),
-        "total": pd.Series([], dtype="float64"),
-    }
-)
+_DAY_COLUMNS = "day date, branch_id string, bills bigint, total double, latest timestamp"
+
+
+def _cutoff(day: str) -> F.Column:
+    """The end of a bill day plus 48 hours."""
+    return F.to_timestamp(F.col(day)) + F.expr("INTERVAL 72 HOURS")
 
 
-def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (day, bucket): add arriving bills per branch; emit the partial totals when the day closes."""
-    day = key[0]
-    if state.hasTimedOut:
-        branches, bills, totals, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"day": [day] * len(branches), "branch_id": list(branches), "bills": list(bills), "total": list(totals)})
-        return
-    acc: dict[str, list] = {}
-    cutoff = None
-    if state.exists:
-        branches, bills, totals, cutoff = state.get
-        acc = {b: [int(n), float(t)] for b, n, t in zip(branches, bills, totals)}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cutoff = int(pdf["cutoff_ms"].iloc[0])
-        grouped = pdf.groupby("branch_id")["amount"].agg(["count", "sum"])
-        for branch, n, t in zip(grouped.index, grouped["count"], grouped["sum"]):
-            cur = acc.setdefault(branch, [0, 0.0])
-            cur[0] += int(n)
-            cur[1] += float(t)
-    names = sorted(acc)
-    state.update((names, [acc[b][0] for b in names], [acc[b][1] for b in names], cutoff))
-    state.setTimeoutTimestamp(cutoff)
-    yield _NO_ROWS
-
-
-def start_daily_branch_totals(lines: DataFrame, out: str, progress: str, available_now: bool = True) -> StreamingQuery:
-    """Append ``day, branch_id, bills, total`` once each bill day is closed.
-
-    A row is on time when it is received at most 48 hours after its bill
-    day ends (``day 00:00 UTC + 72h``); later rows and rows without a
-    receive time are dropped. The watermark follows the receive time, and
-    a day's totals are emitted once a row received after its cutoff has
-    been processed. State is kept per (day, bucket), where the bucket
-    hashes the line, and each bucket emits its partial totals per branch;
-    :func:`daily_totals_state` adds them up. The pandas function aggregates
-    each arriving batch vectorized, so Python work per group is small.
+def start_daily_branch_totals(lines: DataFrame, table: str, progress: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``day, branch_id, bills, total, latest`` current after each batch.
+
+    A bill counts if it was received by its day's cutoff (``day 00:00 UTC +
+    72h``), however late it is processed, so order and batches don't change
+    the totals. ``latest`` is the last receive time of any of the group's
+    bills, late ones included; it tells which days are closed.
     """
-    bills = decimal_bills(lines).where(F.col("received_at").isNotNull())
-    day = day_from_path("file_name")
-    cutoff = F.to_timestamp(day) + F.expr("INTERVAL 72 HOURS")
-    on_time = (
-        bills.select("line_id", "received_at", "branch_id", "amount", day.alias("day"), cutoff.alias("_cutoff"))
-        .where(F.col("received_at") <= F.col("_cutoff"))
-        .withColumn("cutoff_ms", (F.unix_micros("_cutoff") / 1000).cast("bigint"))
-        .withWatermark("received_at", "0 seconds")
-    )
-    bucketed = on_time.withColumn("_bucket", F.pmod(F.xxhash64("line_id", "branch_id"), F.lit(DAY_BUCKETS)))
-    closed = bucketed.groupBy("day", "_bucket").applyInPandasWithState(
-        _close_days, _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    bills = decimal_bills(lines).where(F.col("received_at").isNotNull()).withColumn("day", day_from_path("file_name"))
+    on_time = F.col("received_at") <= _cutoff("day")
+    agg = bills.groupBy("day", "branch_id").agg(
+        F.count_if(on_time).alias("bills"),
+        F.sum(F.when(on_time, F.col("amount"))).alias("total"),
+        F.max("received_at").alias("latest"),
     )
-    writer = closed.writeStream.format("parquet").option("path", out).option("checkpointLocation", progress)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start_updates(agg, table, progress, ["day", "branch_id"], available_now=available_now)
 
 
-def daily_totals_state(spark: SparkSession, out: str, progress: str) -> DataFrame:
-    """Closed days from the output, plus the days still open read from the saved state.
+def daily_totals(spark: SparkSession, table: str, closed_only: bool = True) -> DataFrame:
+    """``day, branch_id, bills, total`` of closed days, or with the days that are still open.
 
-    A day stays open until a row received after its cutoff arrives; the
-    state data source reads the open (day, branch) totals from the job's
-    progress folder without stopping or changing the job.
+    A day closes once any bill received after its cutoff has been processed. An
+    on-time bill processed after that corrects the day's row.
     """
-    closed = spark.read.schema(_DAY_OUT).parquet(out)
-    state = spark.read.format("statestore").load(progress)
-    cells = F.explode(
-        F.arrays_zip(
-            F.col("value.groupState.branches").alias("branch_id"),
-            F.col("value.groupState.bills").alias("bills"),
-            F.col("value.groupState.totals").alias("total"),
-        )
-    )
-    still_open = state.select(F.col("key.day").alias("day"), cells.alias("_c")).select(
-        "day", F.col("_c.branch_id").alias("branch_id"), F.col("_c.bills").alias("bills"), F.col("_c.total").alias("total")
-    )
-    return (
-        closed.unionByName(still_open)
-        .groupBy("day", "branch_id")
-        .agg(F.sum("bills").alias("bills"), F.sum("total").alias("total"))
-    )
+    rows = _latest(spark, table, ["day", "branch_id"], _DAY_COLUMNS)
+    if closed_only:
+        seen = rows.agg(F.max("latest").alias("_seen"))
+        rows = rows.join(F.broadcast(seen), F.col("_seen") > _cutoff("day"))
+    return rows.where(F.col("bills") > 0).select("day", "branch_id", "bills", "total")
 
 
 def streaming_daily_branch_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Final state after every arrived row: closed days as emitted, open days from the state."""
+    """Totals after every arrived row: closed days and those still open."""
     out, ck = _folders(spark, "stream-daily-totals")
     _run(start_daily_branch_totals(stream_table(spark, folder, "bill_lines"), out, ck))
-    return daily_totals_state(spark, out, ck)
+    return daily_totals(spark, out, closed_only=False)

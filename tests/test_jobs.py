@@ -7,6 +7,7 @@ import sys
 
 import pytest
 
+from linework.sources import layouts
 from linework.plans import jobs
 from linework.sources.text import read_lines
 
@@ -155,3 +156,18 @@ def test_command_line(scratch):
     assert again.returncode != 0
     wrong = subprocess.run([*cmd, "branch_mean_ranking", src, out], env=env, capture_output=True, timeout=300)
     assert wrong.returncode == 2
+
+
+@pytest.mark.parametrize(
+    ("parse", "column", "line"),
+    [
+        (layouts.decimal_bills, "branch_id", "017,abc"),
+        (layouts.int_bills, "branch_id", "17,abc"),
+        (layouts.keyed_cells, "cell", "3,4@x"),
+        (layouts.coordinate_cells, "i", "1@2@x"),
+        (layouts.tagged_cells, "i", "A,1,2,x"),
+    ],
+)
+def test_a_bad_value_fails_the_job_even_where_only_keys_are_used(lines_df, parse, column, line):
+    with pytest.raises(Exception, match="x|abc"):
+        parse(lines_df([line])).select(column).distinct().collect()

@@ -10,6 +10,7 @@ from conftest import data_dir
 from linework.operators import graph
 from linework.plans import bills, corpus, grades, links
 from linework.sources.layouts import link_edges
+from linework.sources.landing import stream_table
 from linework.streaming import jobs as streaming
 from linework.streaming.tables import current_rows, merge_rows
 
@@ -67,6 +68,23 @@ def test_daily_totals_close_days(spark, small):
         assert got[k][0] == n and got[k][1] == pytest.approx(t)
 
 
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0]])
+def test_daily_totals_of_a_folder_in_any_order_with_a_restart(spark, small, scratch, order):
+    whole = pq.read_table(os.path.join(small, "bill_lines.parquet"))
+    size = -(-whole.num_rows // 3)
+    folder = os.path.join(scratch, "bill_lines.parquet")
+    os.makedirs(folder)
+    table, progress = os.path.join(scratch, "totals"), os.path.join(scratch, "progress")
+    for step, part in enumerate(order):
+        pq.write_table(whole.slice(part * size, size), os.path.join(folder, f"part-{step}.parquet"))
+        streaming.start_daily_branch_totals(stream_table(spark, scratch, "bill_lines"), table, progress).awaitTermination()
+    got = {(r.day, r.branch_id): (r.bills, round(r.total, 4)) for r in streaming.daily_totals(spark, table, closed_only=False).collect()}
+    once = {(r.day, r.branch_id): (r.bills, round(r.total, 4)) for r in streaming.streaming_daily_branch_totals(spark, small).collect()}
+    assert got == once
+    closed = {(r.day, r.branch_id) for r in streaming.daily_totals(spark, table).collect()}
+    assert closed and closed <= set(got)
+
+
 def _split_table(spark, small, name, folder):
     table = pq.read_table(os.path.join(small, f"{name}.parquet"))
     half = table.num_rows // 2
