@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.joins import spread_join
 from linework.session import checkpoint
 
 
@@ -37,8 +38,8 @@ def inbound_links(edges: DataFrame, click_distance: int = 2) -> DataFrame:
     direct sources (one entry per edge, byte-sorted, repeats and
     self-links included) and **any other value returns no rows**. Pages
     with no inbound edge are omitted. The list is one value per page, so a
-    very popular page builds one large string; :func:`inbound_source_sets`
-    is the bounded form.
+    very popular page builds one large string; :func:`weighted_edges` has the
+    same sources as rows of bounded size.
     """
     edge_distance = 1
     kept = edges.where(F.lit(edge_distance == click_distance - 1))
@@ -105,14 +106,14 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     """``dest, src, paths``: two-edge paths src -> x -> dest, with edge multiplicity.
 
     Joins weighted pairs on the middle page; each middle page contributes
-    (distinct in-neighbours x distinct out-neighbours) rows, which is the
-    size of the answer it feeds.
+    (distinct in-neighbours x distinct out-neighbours) rows, and those of a busy
+    one are made by several tasks.
     """
     pairs = weighted_edges(edges)
     first = pairs.select(F.col("src"), F.col("dest").alias("_x"), F.col("w").alias("_w1"))
     second = pairs.select(F.col("src").alias("_x"), F.col("dest"), F.col("w").alias("_w2"))
     return (
-        first.join(second, "_x")
+        spread_join(first, second, "_x")
         .groupBy("dest", "src")
         .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("paths"))
     )

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.operators.joins import spread_join
+
 
 def matrix_add(*dfs: DataFrame, keys: tuple[str, ...] = ("i", "j"), value: str = "v") -> DataFrame:
     """Sum any number of addends per cell; zero sums and one-sided cells stay.
@@ -49,8 +51,8 @@ def matrix_multiply(
     value of a repeated cell; ``None`` trusts the cells to be unique.
 
     The join is on A's column index and B's row index. Partial sums per
-    output cell are pre-aggregated before the final shuffle; AQE splits a
-    skewed inner index (one that many rows share) across tasks.
+    output cell are pre-aggregated before the final shuffle; the pairs of an
+    inner index that many cells share are made by several tasks.
     """
     if shape is not None:
         m, n, p = shape
@@ -62,10 +64,23 @@ def matrix_multiply(
         raise ValueError("on_duplicate must be 'max' or None")
     left = a.select(F.col("i").alias("_i"), F.col("j").alias("_k"), F.col("v").cast("bigint").alias("_a"))
     right = b.select(F.col("i").alias("_k"), F.col("j").alias("_j"), F.col("v").cast("bigint").alias("_b"))
-    prod = left.join(right, "_k").groupBy("_i", "_j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
+    prod = spread_join(left, right, "_k").groupBy("_i", "_j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
     return prod.where(F.col("v") != 0).select(F.col("_i").alias("i"), F.col("_j").alias("j"), "v")
 
 
+def gram(a: DataFrame) -> DataFrame:
+    """``i, j, v``: nonzero cells of ``A @ A^T`` for ``a`` (``i, j, v``).
+
+    The product is symmetric: cells with ``i <= j`` are computed, the others
+    mirrored. A repeated cell adds to the sum.
+    """
+    left, right = (a.select(F.col("i").alias(n), F.col("j").alias("_k"), F.col("v").cast("bigint").alias(f"{n}_v")) for n in ("_i", "_j"))
+    half = spread_join(left, right, "_k").where("_i <= _j").groupBy("_i", "_j").agg(F.sum(F.col("_i_v") * F.col("_j_v")).alias("v"))
+    cell, mirrored = F.struct(F.col("_i").alias("i"), F.col("_j").alias("j")), F.struct(F.col("_j").alias("i"), F.col("_i").alias("j"))
+    both = F.when(F.col("_i") < F.col("_j"), F.array(cell, mirrored)).otherwise(F.array(cell))
+    return half.where("v != 0").select(F.explode(both).alias("_c"), "v").select("_c.i", "_c.j", "v")
+
+
 def line_totals(df: DataFrame, by: str, value: str = "v", out: str | None = None) -> DataFrame:
     """Per row (or column) index: ``entries``, ``nonzero`` entries and ``total``."""
     return df.groupBy(F.col(by).alias(out or by)).agg(

@@ -71,9 +71,14 @@ def word_length_histogram(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def distinct_line_tokens(df: DataFrame, line: str = "line", line_key: str = "line_id", group: str | None = None) -> DataFrame:
-    """One row per distinct (line, token), copies of a line collapsed."""
-    keep = (line_key,) if group is None else (line_key, group)
-    return word_tokens(df, line, keep).distinct()
+    """One row per distinct (line, token), copies of a line collapsed.
+
+    Only lines are shuffled, by their key; a token's repeats within a line
+    are dropped where the line is.
+    """
+    keys = (line_key,) if group is None else (line_key, group)
+    lines = df.groupBy(*keys).agg(F.collect_set(line).alias("_lines"))  # copies are equal, so one text each
+    return lines.select(*keys, F.explode(F.array_distinct(F.flatten(F.transform("_lines", tokens)))).alias("word"))
 
 
 def word_line_frequency(df: DataFrame, line: str = "line", line_key: str = "line_id", file_key: str = "file_name") -> DataFrame:

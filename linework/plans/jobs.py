@@ -108,7 +108,9 @@ def run_non_a_marks_job(lines: DataFrame, output: str, excluded: str = "A") -> D
     """Marks whose grade is not exactly ``A``; write ``grade<TAB>name`` grouped by grade."""
     require_absent(lines.sparkSession, output)
     kept = checkpoint(exclude_value(marks(lines), "grade", excluded).select("grade", "name"))
-    write_key_values(kept, output, "grade", "name", order_by=["grade"])
+    # sorted by name and row within a grade, so that several tasks share a frequent grade
+    rows = kept.withColumn("_row", F.monotonically_increasing_id())
+    write_key_values(rows, output, "grade", "name", order_by=["grade", "name", "_row"])
     return kept
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators.matrix import line_totals, matrix_add, matrix_multiply, matrix_transpose
+from linework.operators.matrix import gram, line_totals, matrix_add, matrix_multiply, matrix_transpose
 from linework.session import checkpoint
 from linework.sources.landing import read_table
 from linework.sources.layouts import coordinate_cells, keyed_cells, tagged_cells
@@ -200,8 +200,7 @@ GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """``i, k, v``: nonzero cells of A @ A^T (symmetric)."""
     a = operand_cells(read_table(spark, folder, "tagged_lines"), tags=("A",)).select("i", "j", "v")
-    gram = matrix_multiply(a, matrix_transpose(a), shape=None, on_duplicate=None)
-    return gram.select("i", F.col("j").alias("k"), "v")
+    return gram(a).select("i", F.col("j").alias("k"), "v")
 
 
 MATRIX_GRAM_SQL = TAGGED_CELLS_SQL + """

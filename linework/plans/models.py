@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.operators.aggregates import rank_ascending
 from linework.operators.records import first_copy
 from linework.plans.grades import GRADES
 from linework.plans.matrices import coordinate_matrix_sum
@@ -22,7 +23,6 @@ from linework.sources.landing import read_table
 from linework.sources.layouts import students
 
 
-
 def in_training_split(key: Column, seed: int = 42, train_percent: int = 80) -> Column:
     """A fixed pseudo-random ``train_percent`` share of rows, by hashing ``key`` with ``seed``."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(100)) < train_percent
@@ -64,41 +64,66 @@ def grade_from_scores_model(spark: SparkSession, folder: str) -> DataFrame:
     return grade_from_scores(read_table(spark, folder, "student_lines"))
 
 
-def low_rank_predictions(cells: DataFrame, rank: int = 8, seed: int = 42, max_iter: int = 10) -> DataFrame:
-    """Fit ALS factors to 90% of ``i, j, v`` cells; predict the held-out cells.
+def _fit(known: DataFrame, part: str, rest: str) -> float:
+    """The factor from 0 to 1 at which ``part`` explains most of ``rest``."""
+    both, own = known.agg(F.sum(F.col(part) * F.col(rest)), F.sum(F.col(part) * F.col(part))).first()
+    return min(1.0, max(0.0, both / own)) if own else 0.0
+
 
-    Row and column labels (any text) are indexed to integers first. Returns
-    ``i, j, v, predicted`` for the held-out cells, which the model never
-    saw. Cells of a row or column with no training cell get no prediction
-    (cold start) and are left out.
+def predict_cells(train: DataFrame, wanted: DataFrame, rank: int = 8, seed: int = 42, steady: float = 10.0) -> DataFrame:
+    """Add ``predicted`` to the cells ``i, j`` of ``wanted``, learned from the cells ``i, j, v`` of ``train``.
+
+    A prediction is the overall mean, plus what the row and the column usually
+    add to it, plus a rank-``rank`` factor model of what is left. ``steady``
+    draws rows and columns with few cells towards the mean. A tenth of the
+    cells is kept back to measure how much the two parts help; where they don't,
+    the prediction stays at the mean. Unknown rows and columns add nothing.
     """
-    # The label indexers, ALS and scoring each read the cells; materialize once.
-    keyed = checkpoint(cells.withColumn("_cell", F.concat_ws("\u0000", "i", "j")))
-    row_ix = StringIndexer(inputCol="i", outputCol="_r", handleInvalid="keep")
-    col_ix = StringIndexer(inputCol="j", outputCol="_c", handleInvalid="keep")
-    split = in_training_split(F.col("_cell"), seed, 90)
-    train, test = keyed.where(split), keyed.where(~split)
-    rows_model, cols_model = row_ix.fit(train), col_ix.fit(train)
-
-    def index(df: DataFrame) -> DataFrame:
-        return cols_model.transform(rows_model.transform(df)).select(
-            "i", "j", "v", F.col("_r").cast("int").alias("_r"), F.col("_c").cast("int").alias("_c")
-        )
-
-    als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=0.1,
-        userCol="_r",
-        itemCol="_c",
-        ratingCol="v",
-        coldStartStrategy="drop",
-        seed=seed,
-    )
-    model = als.fit(index(train).withColumn("v", F.col("v").cast("float")))
-    return model.transform(index(test)).select("i", "j", "v", F.col("prediction").cast("double").alias("predicted"))
+    cells = checkpoint(train.withColumn("_fit", in_training_split(F.concat_ws("\u0000", "i", "j"), seed + 1, 90)))
+    fitted = cells.where("_fit")
+    mean, spread = fitted.agg(F.avg("v"), F.stddev_pop("v")).first()
+    if mean is None:
+        return wanted.withColumn("predicted", F.lit(None).cast("double"))
+    adds = F.sum(F.col("v") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(steady))
+    lines = [  # labels of any text, numbered for the factor model
+        checkpoint(rank_ascending(fitted.groupBy(c).agg(adds.alias(f"_{c}_adds")), c, f"_{c}_id")) for c in ("i", "j")
+    ]
+
+    def place(df: DataFrame) -> DataFrame:
+        placed = df.join(lines[0], "i", "left").join(lines[1], "j", "left")
+        usual = F.coalesce("_i_adds", F.lit(0.0)) + F.coalesce("_j_adds", F.lit(0.0))
+        return placed.withColumn("_usual", usual).withColumns({c: F.coalesce(c, F.lit(-1)) for c in ("_i_id", "_j_id")})
+
+    left = (F.col("v") - F.lit(mean) - F.col("_usual")) / F.lit(spread or 1.0)
+    als = ALS(rank=rank, regParam=0.1, userCol="_i_id", itemCol="_j_id", ratingCol="_left", coldStartStrategy="nan", seed=seed)
+    model = als.fit(place(fitted).select("_i_id", "_j_id", left.cast("float").alias("_left")))
+
+    def parts(df: DataFrame) -> DataFrame:
+        factors = F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)) * F.lit(spread or 1.0)
+        return model.transform(place(df)).withColumn("_factors", factors)
+
+    known = checkpoint(parts(cells.where("not _fit")).withColumn("_rest", F.col("v") - F.lit(mean)))
+    usual = _fit(known, "_usual", "_rest")
+    factors = _fit(known.withColumn("_rest", F.col("_rest") - usual * F.col("_usual")), "_factors", "_rest")
+    predicted = F.lit(mean) + usual * F.col("_usual") + factors * F.col("_factors")
+    return parts(wanted).select(*wanted.columns, predicted.alias("predicted"))
+
+
+def blank_cells(cells: DataFrame, columns: int = 10) -> DataFrame:
+    """``i, j``: every row's missing cells in the ``columns`` fullest columns."""
+    fullest = cells.groupBy("j").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "j").limit(columns)
+    labels = F.array(*(F.lit(r["j"]) for r in fullest.collect())).cast("array<string>")
+    return cells.select("i").distinct().withColumn("j", F.explode(labels)).join(cells, ["i", "j"], "left_anti")
+
+
+def low_rank_predictions(cells: DataFrame, seed: int = 42) -> DataFrame:
+    """``i, j, v, predicted``: a tenth of the cells, which the model never saw, and blank cells, whose ``v`` is null."""
+    cells = checkpoint(cells.select("i", "j", "v"))
+    split = in_training_split(F.concat_ws("\u0000", "i", "j"), seed, 90)
+    blank = blank_cells(cells).withColumn("v", F.lit(None).cast(cells.schema["v"].dataType))
+    return predict_cells(cells.where(split), cells.where(~split).unionByName(blank), seed=seed)
 
 
 def matrix_low_rank_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out predictions of a rank-8 factor model of the summed coordinate matrix."""
+    """Held-out and missing cells of the summed coordinate matrix, predicted by a factor model."""
     return low_rank_predictions(coordinate_matrix_sum(spark, folder))

@@ -123,3 +123,9 @@ def test_grade_change_window_runs_over_term_rows(spark):
     window_at = next(i for i, line in enumerate(lines) if "lag(" in line and "windowspecdefinition" in line)
     # the window sits above (is fed by) the final per-(roll, term) aggregation
     assert any("HashAggregate" in line for line in lines[window_at + 1 :])
+
+
+def test_lines_not_tokens_are_shuffled_to_collapse_copies(spark):
+    plan = corpus.inverted_index(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert exchanges and not any("word" in keys and "line_id" in keys for keys in exchanges)

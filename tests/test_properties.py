@@ -137,15 +137,51 @@ def test_grade_model_beats_majority(spark, small):
     assert accuracy >= 0.6 and accuracy > majority
 
 
-def test_low_rank_model_beats_mean(spark, small):
+def rmse_and_baseline(rows, mean):
+    known = [r for r in rows if r.v is not None]
+    errors = [np.sqrt(np.mean([(r.v - p) ** 2 for r, p in zip(known, ps)])) for ps in ([r.predicted for r in known], [mean] * len(known))]
+    return len(known), *errors
+
+
+def test_low_rank_model_finds_structure(spark):
+    # made-up matrix: row and column levels plus a product of factors, 40% of its cells known
+    rng = np.random.default_rng(5)
+    full = 300 + 40 * rng.standard_normal((60, 1)) + 40 * rng.standard_normal((1, 50))
+    full = full + 60 * rng.standard_normal((60, 2)) @ rng.standard_normal((2, 50))
+    cells = [(f"r{i}", f"c{j}", int(full[i, j])) for i in range(60) for j in range(50) if rng.random() < 0.4]
+    rows = models.low_rank_predictions(spark.createDataFrame(cells, "i string, j string, v bigint")).collect()
+    count, rmse, baseline = rmse_and_baseline(rows, np.mean([v for _, _, v in cells]))
+    assert count > 50 and rmse < 0.7 * baseline
+    blank = [r for r in rows if r.v is None]
+    assert blank and not {(r.i, r.j) for r in blank} & {(i, j) for i, j, _ in cells}
+    errors = [r.predicted - full[int(r.i[1:]), int(r.j[1:])] for r in blank]
+    assert np.sqrt(np.mean(np.square(errors))) < 0.7 * baseline
+
+
+def test_low_rank_model_is_no_worse_than_the_mean(spark):
+    # the table's values are independent of their rows and columns, so nothing can beat the mean by much
     folder = data_dir("sf0.01")
-    rows = models.matrix_low_rank_model(spark, folder).collect()
-    assert rows
-    cells = matrices.coordinate_matrix_sum(spark, folder)
-    train_mean = cells.agg(F.avg("v")).first()[0]
-    rmse = np.sqrt(np.mean([(r.v - r.predicted) ** 2 for r in rows]))
-    baseline = np.sqrt(np.mean([(r.v - train_mean) ** 2 for r in rows]))
-    assert np.isfinite(rmse) and rmse < baseline * 1.5
+    mean = matrices.coordinate_matrix_sum(spark, folder).agg(F.avg("v")).first()[0]
+    count, rmse, baseline = rmse_and_baseline(models.matrix_low_rank_model(spark, folder).collect(), mean)
+    assert count and rmse < 1.02 * baseline
+
+
+def test_busy_keys_are_joined_by_several_tasks(spark):
+    from linework.operators.joins import spread_join
+
+    # made-up rows: one key has most of both sides
+    left = spark.createDataFrame([(0 if n % 4 else n, n) for n in range(400)], "k int, a int")
+    right = spark.createDataFrame([(0 if n % 3 else n, n) for n in range(300)], "k int, b int")
+    want = sorted(map(tuple, left.join(right, "k").select("k", "a", "b").collect()))
+    got = spread_join(left, right, "k", rows_per_task=5000)
+    assert sorted(map(tuple, got.select("k", "a", "b").collect())) == want
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that small partitions stay apart
+    try:
+        got = spread_join(left, right.hint("merge"), "k", rows_per_task=5000)
+        assert got.where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def test_text_exports_read_back_unchanged(spark, small):
