@@ -7,7 +7,7 @@ that share a bit with a wanted key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 #: Bits of the bitmap: one megabyte, however many keys there are.
 BITS = 1 << 23
 
@@ -23,8 +25,14 @@ def _bit(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BITS))
 
 
-def rows_near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` is in ``keys``, and a few others."""
+def rows_near_keys(
+    table: DataFrame, keys: DataFrame, key: str, then: Callable[[Batches], Batches] | None = None, schema: str | None = None
+) -> DataFrame:
+    """The rows of ``table`` whose ``key`` is in ``keys``, and a few others.
+
+    ``then`` turns them into rows of ``schema`` in the same pass, so that no
+    second Python process has to hold them.
+    """
     marks = (
         keys.select(_bit(key).alias("_b"))
         .groupBy(F.shiftright("_b", 15).alias("_bucket"))
@@ -35,7 +43,7 @@ def rows_near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     for bucket, part in marks:
         bits[bucket * 4096 : (bucket + 1) * 4096] = np.frombuffer(part, dtype=np.uint8)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Batches) -> Batches:
         for batch in batches:
             at = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
             chosen = pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
@@ -43,4 +51,5 @@ def rows_near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
             yield kept.filter(pc.fill_null(chosen, False))
 
     names = table.columns
-    return table.where(F.col(key).isNotNull()).withColumn("_b", _bit(key)).mapInArrow(keep, table.schema)
+    read = keep if then is None else lambda batches: then(keep(batches))
+    return table.where(F.col(key).isNotNull()).withColumn("_b", _bit(key)).mapInArrow(read, schema or table.schema)

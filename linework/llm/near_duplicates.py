@@ -258,7 +258,7 @@ def _texts_of(docs: DataFrame, sets: DataFrame, rows: DataFrame, size: int) -> D
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(x) for x in _sums(hashes, offsets)], names)
 
     wanted = checkpoint(rows.join(sets.select("row", "doc_id", "sum_a", "sum_b"), "row"))
-    near = rows_near_keys(docs, wanted, "doc_id").mapInArrow(identify, "doc_id long, text string, sum_a long, sum_b long")
+    near = rows_near_keys(docs, wanted, "doc_id", identify, "doc_id long, text string, sum_a long, sum_b long")
     return checkpoint(near.join(wanted, ["doc_id", "sum_a", "sum_b"]).dropDuplicates(["row"]).select("row", "text"))
 
 
@@ -267,7 +267,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     percent = round(100 * similarity)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             sides = []
             for column in (2, 3):
                 sides.append([h[a:b] for _, _, h, o in shingle_sets(batch.column(column), size) for a, b in zip(o[:-1], o[1:])])

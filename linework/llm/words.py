@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _rng = np.random.default_rng(0x5EED)
 BYTE_CODES = _rng.integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)
