@@ -3,16 +3,21 @@
 A document is its set of word shingles. In every tree, each node picks a few of
 the minwise hash functions, and a document goes down one branch for each picked
 function: the one named by its least token. Similar sets mostly share least
-tokens and so meet in a node; unlike ones rarely do. A node with few documents is
-compared exhaustively by sketches, a larger one branches again, and independent
-trees are repeated until nearly every similar pair has met. Pairs that look
-similar enough are then confirmed on the full sets.
+tokens and so meet in a node; unlike ones rarely do. The documents of a node are
+compared by sketches, and independent trees are repeated until nearly every
+similar pair has met. Pairs that look similar enough are then confirmed on the
+full sets.
 
 Equal sets are compared once. In a large node each document is first paired with
 its nearest seen one only, which joins documents that are all alike without
 listing all their pairs. Once those pairs are confirmed, a second pass takes every
 document that may still belong to another group of its node, and compares its full
 set with those of the whole node.
+
+A crowded node mostly holds documents that are all alike, which no further
+branching would separate. There, all are first compared with a few that stand for
+the rest, until that joins few more. Documents outside the node's largest group
+then meet all others in blocks, each the size of an ordinary node.
 """
 
 from __future__ import annotations
@@ -28,15 +33,17 @@ from linework.llm.membership import rows_near_keys
 from linework.llm.vectors import group_edges, whole_groups
 from linework.llm.words import find_words, mix, range_hashes, run_hashes, run_starts, text_slices, word_hashes
 from linework.operators.graph import connected_components
-from linework.session import checkpoint
+from linework.session import checkpoint, fresh_dir
 
 #: Minwise hash functions; a sketch has a byte of each function's least token.
 FUNCTIONS = 128
-#: Independent trees. At similarity 0.75 a tree brings a pair together with odds of 0.63 in its first level,
-#: 0.47 in its second, so twelve trees miss fewer than one pair in a thousand there.
+#: Independent trees. At similarity 0.75 a tree brings a pair together with odds of 0.63, so twelve trees miss
+#: about one pair in a hundred thousand.
 TREES = 12
-#: Documents that a node compares exhaustively.
+#: Documents that one task compares with each other; a node with more is crowded.
 NODE_LIMIT = 4096
+#: Documents of a crowded node that all its others are compared with at a time.
+STANDING = 4
 #: Sketches estimate a similarity with a standard deviation of 0.04 or less.
 MARGIN = 0.13
 #: Nodes of at most this many documents list all their pairs at once.
@@ -75,7 +82,7 @@ def _sums(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def _picked(similarity: float) -> list[tuple[int, int]]:
-    """``(tree, function)`` for the first level: each function with odds of ``1 / (similarity * FUNCTIONS)``."""
+    """``(tree, function)``: each function with odds of ``1 / (similarity * FUNCTIONS)``."""
     rng = np.random.default_rng(7)
     return [(t, int(f)) for t in range(TREES) for f in np.flatnonzero(rng.random(FUNCTIONS) < 1 / (similarity * FUNCTIONS))]
 
@@ -204,23 +211,11 @@ def _links_within(rows: DataFrame, size: int, similarity: float) -> DataFrame:
     return _by_node(rows, "group", "open", "text").mapInArrow(compare, "a long, b long")
 
 
-def _nodes(sets: DataFrame, similarity: float) -> DataFrame:
-    """``node, row, sketch, size``: the nodes in which distinct sets are compared, none above the limit."""
-    sketches = sets.select("row", "sketch")
+def _nodes(sets: DataFrame) -> DataFrame:
+    """``node, row, sketch, size``: the nodes in which at least two distinct sets meet."""
     rows = sets.select(F.explode("nodes").alias("node"), "row")
-    done = None
-    while True:
-        counts = checkpoint(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-        rows = checkpoint(rows.join(counts, "node").join(sketches, "row").select("node", "row", "sketch", "size"))
-        small = rows.where(F.col("size") <= NODE_LIMIT)
-        done = small if done is None else done.union(small)
-        if counts.where(F.col("size") > NODE_LIMIT).isEmpty():
-            return done
-        # crowded nodes branch again, by the sketch's bytes of the functions that the node picks
-        odds = F.lit(round(FUNCTIONS * similarity))
-        picks = F.filter(F.sequence(F.lit(1), F.lit(FUNCTIONS)), lambda f: F.pmod(F.xxhash64(F.col("node"), f), odds) == 0)
-        branch = F.xxhash64("node", "_f", F.substring("sketch", F.col("_f"), F.lit(1)))
-        rows = rows.where(F.col("size") > NODE_LIMIT).withColumn("_f", F.explode(picks)).select(branch.alias("node"), "row")
+    counts = checkpoint(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    return checkpoint(rows.join(counts, "node").join(sets.select("row", "sketch"), "row").select("node", "row", "sketch", "size"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -229,16 +224,78 @@ def _components(links: DataFrame) -> DataFrame:
     return checkpoint(groups.select(F.col("page").alias("row"), F.col("component").alias("group")))
 
 
+def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    return nodes.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
+
+
+def _outside_largest(crowded: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """Members of crowded nodes with their ``group`` and whether they are ``outside`` the node's largest; how much is left to join."""
+    placed = _with_groups(crowded, groups)
+    counts = checkpoint(placed.groupBy("node", "group").agg(F.count(F.lit(1)).alias("n")))
+    largest = counts.groupBy("node").agg(F.max(F.struct("n", "group")).alias("_most"), F.sum("n").alias("_all"), F.count(F.lit(1)).alias("_groups"))
+    largest = checkpoint(largest.select("node", F.col("_most.group").alias("_largest"), (F.col("_all") - F.col("_most.n")).alias("n_outside"), "_groups"))
+    left = largest.agg(F.sum(F.col("n_outside") + F.col("_groups") - 1)).first()[0]
+    members = placed.join(largest, "node").withColumn("outside", F.col("group") != F.col("_largest"))
+    return checkpoint(members.select("node", "row", "sketch", "size", "group", "outside", "n_outside")), left
+
+
+def _standing_pairs(members: DataFrame, enough: float) -> DataFrame:
+    """``a, b``: likely pairs of a crowded node's members with a few from outside its largest group."""
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (_sketch_matrix(batch.column(c)) for c in (2, 3))
+            pairs = pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"])
+            yield pairs.filter(pa.array(_alike(one, other) >= enough))
+
+    # the order is the same in all nodes, so that nodes with the same documents find the same pairs
+    order = F.xxhash64("row")
+    chosen = members.where("outside").groupBy("node", F.pmod(order, F.lit(STANDING))).agg(F.min(F.struct(order, "row", "sketch", "group")).alias("_s"))
+    chosen = checkpoint(chosen.select("node", F.col("_s.row").alias("_row"), F.col("_s.sketch").alias("_sketch"), F.col("_s.group").alias("_group")))
+    met = members.join(chosen, "node").where("group <> _group")
+    ends = F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")
+    return met.select(*ends, "sketch", "_sketch").mapInArrow(likely, "a long, b long").distinct()
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``node, row, sketch, group``: nodes of about the limit in which all outside a crowded node's largest group meet all others."""
+    half = NODE_LIMIT // 2
+    parts, parts_outside = (F.ceil(F.col(n) / half).cast("int") for n in ("size", "n_outside"))
+    own, own_outside = F.pmod(F.xxhash64("row"), parts).cast("int"), F.pmod(F.xxhash64("row"), parts_outside).cast("int")
+    members = members.where("n_outside > 0")
+    as_any = members.select("*", own.alias("_x"), F.explode(F.sequence(F.lit(0), parts_outside - 1)).alias("_y"))
+    as_outside = members.where("outside").select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_x"), own_outside.alias("_y"))
+    as_outside = as_outside.where(own != F.col("_x"))  # there it is already
+    return as_any.union(as_outside).select(F.xxhash64("node", "_x", "_y").alias("node"), "row", "sketch", "group")
+
+
 def _linked_groups(docs: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
     """``row, group`` of all distinct sets that are linked with others."""
     enough = similarity - MARGIN
-    nodes = _nodes(sets, similarity)
-    pairs = checkpoint(_node_pairs(nodes, enough).distinct())
-    texts = _texts_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), size)
-    links = checkpoint(_confirmed(pairs, texts, size, similarity))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = checkpoint(pairs)
+        texts = _texts_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), size)
+        # files tell their real size; estimates carried from round to round would grow without bound
+        found = fresh_dir(docs.sparkSession, "links")
+        _confirmed(pairs, texts, size, similarity).write.parquet(found)
+        return docs.sparkSession.read.parquet(found)
+
+    nodes = _nodes(sets)
+    crowded, nodes = nodes.where(F.col("size") > NODE_LIMIT), nodes.where(F.col("size") <= NODE_LIMIT)
+    links = confirmed(_node_pairs(nodes, enough).distinct())
     groups = _components(links)
-    large = nodes.where(F.col("size") > SMALL).join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
-    unsettled = checkpoint(_unsettled_rows(large, enough))
+    blocks = None
+    if not crowded.isEmpty():
+        members, left = _outside_largest(crowded, groups)
+        before = None
+        while left and (before is None or before - left >= NODE_LIMIT):
+            links = links.union(confirmed(_standing_pairs(members, enough)))
+            groups, before = _components(links), left
+            members, left = _outside_largest(crowded, groups)
+        blocks = _blocks(members)
+    large = _with_groups(nodes.where(F.col("size") > SMALL), groups).select("node", "row", "sketch", "group")
+    unsettled = checkpoint(_unsettled_rows(large if blocks is None else large.union(blocks), enough))
     if unsettled.isEmpty():
         return groups
     texts = _texts_of(docs, sets, unsettled.select("row").distinct(), size)

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from linework.llm import near_duplicates
 from linework.llm.near_duplicates import near_duplicate_groups
 from linework.llm.neighbours import nearest_by_curves
 from linework.llm.substrings import remove_repeats
@@ -58,6 +59,31 @@ def test_near_copies_equal_brute_force(table):
     assert near_duplicate_groups(table([])).count() == 0
 
 
+def test_thousands_of_different_near_copies_are_one_group(table):
+    base = [f"w{i}" for i in range(300)]
+    # made-up copies of one text, each with another word changed
+    texts = [" ".join([*base[: i % 300], f"x{i}", *base[i % 300 + 1 :]]) for i in range(4600)]
+    # half of the text is new, so it is like a copy of the first half only
+    texts += [" ".join([*base[:150], *(f"y{i}" for i in range(150))]), "quite another text of seven words"]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table([*enumerate(texts)])).collect()}
+    assert got == {i: 0 if i < 4600 else i for i in range(4602)}
+
+
+def test_crowded_nodes_equal_brute_force(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 50)
+    rng = random.Random(4)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for k in range(160):  # made-up copies of two texts that share a half, near the threshold
+        words = base[:60] + [f"{w}{k % 2}" for w in base[60:]]
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5])):
+            words[at] = str(rng.random())
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(116)} for w in map(str.split, texts)]
+    name = groups_of(len(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table([*enumerate(texts)])).collect()}
+    assert got == dict(enumerate(name))
+
+
 def test_repeated_passages_equal_brute_force(table):
     rng = random.Random(1)
     docs = []
