@@ -20,6 +20,8 @@ from linework.session import fresh_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: those without text or without a letter."""
     model = languages.learn_languages(docs.where(~held_out("doc_id")))
+    if model is None:  # no document names its language
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     plain = docs.toDF(*(c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)))  # no name can clash
     labelled = languages.label_languages(plain, model).where(F.col("lang_pred") != languages.UNKNOWN)
     return labelled.drop("lang_pred", "score").toDF(*docs.columns)
