@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids cut into pieces of at most ``capacity``.
 
     A null text counts as empty and still has its end id. Only documents
-    longer than ``capacity`` are cut; their last piece holds the rest.
+    longer than ``capacity`` are cut; their first piece may be shorter, all others are full.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +134,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
                 pieces = -(-sizes // capacity)
                 owner = np.repeat(np.arange(end - row), pieces)
                 piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                start = piece * capacity
-                length = np.minimum(sizes[owner] - start, capacity)
+                stop = sizes[owner] - (pieces[owner] - 1 - piece) * capacity
+                start = np.maximum(stop - capacity, 0)
+                length = stop - start
                 raw, first = memoryview(ids.astype("<u4", copy=False)).cast("B"), 4 * (offsets[owner] + start)
                 sums = [zlib.crc32(raw[a : a + n]) for a, n in zip(first.tolist(), (4 * length).tolist())]
                 yield pa.RecordBatch.from_arrays(

@@ -68,6 +68,7 @@ def test_packing_is_gapless_and_keeps_every_token(table):
     for p in pieces:
         ids = expected_ids(texts[p.doc_id])[p.start : p.start + p.length]
         assert len(ids) == p.length and zlib.crc32(ids.tobytes()) == p.ids_crc32
+        assert p.length == 256 or p.start == 0
     assert sum(p.length for p in pieces) == sum(len(expected_ids(t)) for _, t in rows)
     sequences = {}
     for p in pieces:
