@@ -2,9 +2,9 @@
 
 The tree halves the shards of a node at a weighted median of the node's
 widest dimension, until every leaf is one shard. All nodes of a level are cut
-together: two rounds of histograms, built where the rows are, narrow each median
-down to a millionth of the node's range. What the driver sees is bounded by the
-number of shards, not by the data.
+together: rounds of histograms, built where the rows are, narrow each median down
+to a millionth of the node's range, and further where much weight lies closer
+together. What the driver sees is bounded by the number of shards, not by the data.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from linework.llm.numbering import number_within
 from linework.session import checkpoint
 
 BINS = 1024
+#: Rounds of histograms for a median at most; four reach the precision of a double.
+ROUNDS = 4
+#: Part of a shard's weight that may lie between a cut and the true median.
+CLOSE = 0.01
 
 
 def _with_nodes(points: DataFrame, dims: list[str], rows: list[tuple], columns: list[str]) -> DataFrame:
@@ -36,7 +40,8 @@ def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, i
     axis = {n: max(range(len(dims)), key=lambda k, e=e: e[2 * k + 1] - e[2 * k]) for n, e in ranges.items()}
     span = {n: (e[2 * axis[n]], e[2 * axis[n] + 1]) for n, e in ranges.items()}
     cuts = {}
-    for _ in range(2 if span else 0):
+    for done in range(ROUNDS if span else 0):
+        closest = 0.0
         rows = [(n, axis[n], float(low), float(high)) for n, (low, high) in span.items()]
         place = F.floor((F.col("_value") - F.col("_low")) / F.nullif(F.col("_high") - F.col("_low"), F.lit(0.0)) * BINS)
         placed = _with_nodes(points, dims, rows, ["_low", "_high"]).where(F.col("_axis").isNotNull())
@@ -55,6 +60,9 @@ def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, i
             nearer = b if wanted - below <= below + weights.get(b, 0) - wanted else b + 1
             cuts[node] = (node, axis[node], low + nearer * step, nodes[node] // 2)
             span[node] = (low + b * step, low + (b + 1) * step)
+            closest = max(closest, weights.get(b, 0) / sum(weights.values()) * nodes[node])
+        if done and closest <= CLOSE:
+            break
     return list(cuts.values())
 
 
@@ -85,7 +93,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, whole
     The dimensions are the document's size and a hash of its text, so equal
     texts stay together. Only a group of equal texts that weighs more than
     ``whole_groups`` of a shard is spread, by ``doc_id``; else it would make its
-    shard too large.
+    shard too large. Documents of one size are ordered by the hash in the dimension
+    of sizes too, so that a cut there can divide them.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = (F.octet_length(text) + overhead).cast("long")
@@ -99,11 +108,12 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, whole
         .select("_text", F.lit(True).alias("_heavy"))
     )  # fewer than shards / whole_groups rows
     spread = F.when(F.col("_heavy"), F.xxhash64("_text", "doc_id")).otherwise(F.col("_text"))
+    key = spread / F.lit(2.0**64) + 0.5
     points = checkpoint(
         points.join(F.broadcast(heavy), "_text", "left").select(
             "doc_id", "size", "text_crc32",
-            (F.log2("size") / F.log2(F.lit(float(largest or 1) + 1))).alias("_size"),
-            (spread / F.lit(2.0**64) + 0.5).alias("_key"),
+            (F.log2(F.col("size") + key) / F.log2(F.lit(float(largest or 1) + 1))).alias("_size"),
+            key.alias("_key"),
         )
     )
     placed = kd_shards(points, ["_size", "_key"], "size", shards).drop("_size", "_key")

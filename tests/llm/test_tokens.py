@@ -125,3 +125,14 @@ def test_shards_are_near_equal_and_keep_equal_texts_together(table):
     assert max(weight) < 1.03 * min(weight)
     assert all(sorted(s) == list(range(len(s))) for s in slots)
     assert len({r.shard for r in placed if 5000 <= r.doc_id < 9000}) == 1
+
+
+def test_copies_of_one_text_with_a_third_of_the_bytes_are_spread_evenly(table):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.bytes(int(n)).hex()) for i, n in enumerate(np.exp(rng.uniform(2, 8, 4000)))]
+    copy = "many copies " * 50
+    rows += [(10_000 + i, copy) for i in range(sum(len(t) for _, t in rows) // (2 * len(copy)))]
+    weight = [0] * 8
+    for r in shard_documents(table(rows), shards=8).collect():
+        weight[r.shard] += r["size"]
+    assert max(weight) < 1.05 * min(weight)
