@@ -6,6 +6,9 @@ for each block of a randomly rotated vector, so all that a vector passes are
 listed from a few sorted tables instead of trying each direction. Vectors that
 share a filter are compared exactly. Nearly equal vectors pass mostly the same
 filters, so some shared one is all but certain.
+
+The vectors of a crowded filter are dealt into blocks, and each pair of blocks is
+compared by itself, so a task never holds more than a few thousand at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.vectors import group_edges, matrix, usable_vectors, whole_groups
+from linework.llm.words import mix
 from linework.operators.graph import connected_components
 from linework.session import checkpoint
 
@@ -29,6 +33,8 @@ PASSED = 20
 LEAST = 14
 #: Vectors of one filter that are compared at a time.
 HELD = 4096
+#: One vector in so many is tried to find the crowded filters.
+TRIED = 16
 
 
 class CapFilters:
@@ -68,12 +74,25 @@ class CapFilters:
         return out
 
 
-def _links(vectors: np.ndarray, cosine: float) -> np.ndarray:
+def _links(vectors: np.ndarray, cosine: float, sides: np.ndarray) -> np.ndarray:
+    """Which vectors are linked: any two of a single block, whose side is 0, but of blocks 1 and 2 only those across."""
     linked = vectors @ vectors.T >= cosine
     np.fill_diagonal(linked, False)
+    if sides.any():
+        linked &= sides[:, None] != sides[None, :]
     return linked
 
 
+def _block_pairs(nodes: np.ndarray, ids: np.ndarray, crowded: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, pair, side)``: all pairs of blocks that each row's vector takes part in; ``crowded`` nodes are sorted."""
+    at = np.minimum(np.searchsorted(crowded, nodes), max(len(crowded) - 1, 0))
+    count = np.where(crowded[at] == nodes, blocks[at], 1) if len(crowded) else np.ones(len(nodes), dtype=np.int64)
+    row = np.repeat(np.arange(len(nodes)), count)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    own = (mix(ids.astype(np.uint64)) % count.astype(np.uint64)).astype(np.int64)[row]
+    return row, np.minimum(own, other) * count[row] + np.maximum(own, other), np.where(own == other, 0, np.where(own < other, 1, 2))
+
+
 def _least_members(linked: np.ndarray) -> np.ndarray:
     """Smallest position that each can reach by links."""
     label = np.arange(len(linked))
@@ -98,10 +117,11 @@ def vector_groups(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     copies = vectors.groupBy("vec").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
     distinct = checkpoint(copies)
     count = distinct.count()
-    names = ["node", "first", "copies", "vec", "passed"]
+    names = ["cell", "node", "side", "first", "copies", "vec", "passed"]
     made: dict[int, CapFilters] = {}
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lists_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, list[np.ndarray]]]:
+        """Vectors of one length with the filters that each passes."""
         for batch in batches:
             sizes = np.diff(batch.column(0).offsets.to_numpy())
             for dims in np.unique(sizes).tolist():
@@ -110,12 +130,31 @@ def vector_groups(table: DataFrame, cosine: float = 0.95) -> DataFrame:
                 vecs = matrix(some.column(0))
                 for at in range(0, len(vecs), 500):
                     units = vecs[at : at + 500] / np.linalg.norm(vecs[at : at + 500], axis=1, keepdims=True)
-                    lists = filters.passed(units)
-                    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-                    part = some.slice(at, 500).take(pa.array(rows))
-                    nodes = np.concatenate(lists) * 65536 + dims
-                    passed = pa.array(lists, pa.list_(pa.int64())).take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes), part.column(2), part.column(1), part.column(0), passed], names)
+                    yield some.slice(at, 500), dims, filters.passed(units)
+
+    def passed_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, dims, lists in lists_of(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists) * 65536 + dims)], ["node"])
+
+    tried = distinct.where(F.pmod(F.xxhash64("first"), F.lit(TRIED)) == 0).select("vec").mapInArrow(passed_nodes, "node long")
+    # blocks of a third, so that two of them stay below the limit although the sizes are estimates
+    sizes = tried.groupBy("node").agg((F.count(F.lit(1)) * TRIED).alias("size")).where(F.col("size") > HELD * 2 // 3)
+    found = np.array(sorted(map(tuple, sizes.collect())) if count > HELD else [], dtype=np.int64).reshape(-1, 2)
+    crowded, blocks = found[:, 0], -(-found[:, 1] * 3 // HELD)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, dims, lists in lists_of(batches):
+            owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+            nodes = np.concatenate(lists) * 65536 + dims
+            rows, pairs, sides = _block_pairs(nodes, some.column(2).to_numpy()[owner], crowded, blocks)
+            passed = pa.array(lists, pa.list_(pa.int64()))
+            for at in range(0, len(rows), 20_000):
+                now = slice(at, at + 20_000)
+                node, pair, which = nodes[rows[now]], pairs[now], pa.array(owner[rows[now]])
+                cells = mix(mix(node.astype(np.uint64)) + pair.astype(np.uint64)).view(np.int64)
+                part = some.take(which)
+                columns = [*map(pa.array, (cells, node, sides[now])), part.column(2), part.column(1), part.column(0), passed.take(which)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
@@ -125,19 +164,19 @@ def vector_groups(table: DataFrame, cosine: float = 0.95) -> DataFrame:
                 if b - a < 2:
                     continue
                 part = group.slice(a, b - a)
-                vecs = matrix(part.column(3))
-                linked = _links(vecs / np.linalg.norm(vecs, axis=1, keepdims=True), cosine)
+                vecs = matrix(part.column(5))
+                linked = _links(vecs / np.linalg.norm(vecs, axis=1, keepdims=True), cosine, part.column(2).to_numpy())
                 near = np.flatnonzero(linked.any(axis=1))
                 if not len(near):
                     continue
                 linked = linked[np.ix_(near, near)]
                 some = part.take(pa.array(near))
-                ids, weights = some.column(1).to_numpy(), some.column(2).to_numpy()
+                ids, weights = some.column(3).to_numpy(), some.column(4).to_numpy()
                 # a pair counts in the first filter that both pass
-                lists = some.column(4).combine_chunks()
+                lists = some.column(6).combine_chunks()
                 owner = np.repeat(np.arange(len(near)), np.diff(lists.offsets.to_numpy()))
                 filters = lists.flatten().to_numpy()
-                earlier = filters < keys[a] // 65536
+                earlier = filters < part.column(1)[0].as_py() // 65536
                 _, column = np.unique(filters[earlier], return_inverse=True)
                 shared = np.zeros((len(near), column.max(initial=-1) + 1), dtype=np.float32)
                 shared[owner[earlier], column] = 1
@@ -145,8 +184,9 @@ def vector_groups(table: DataFrame, cosine: float = 0.95) -> DataFrame:
                 columns = [ids, ids[_least_members(linked)], counted @ weights]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "links"])
 
-    nodes = distinct.select("vec", "copies", "first").mapInArrow(deal, "node long, first long, copies long, vec array<float>, passed array<long>")
-    near = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long, links long")
+    schema = "cell long, node long, side long, first long, copies long, vec array<float>, passed array<long>"
+    cells = distinct.select("vec", "copies", "first").mapInArrow(deal, schema)
+    near = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long, links long")
     near = checkpoint(near.groupBy("a", "b").agg(F.sum("links").alias("links")))
     groups = connected_components(near.select(F.col("a").alias("src"), F.col("b").alias("dest")))
     links = near.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from linework.llm import near_duplicates
+from linework.llm import near_duplicates, vector_duplicates
 from linework.llm.near_duplicates import near_duplicate_groups
 from linework.llm.neighbours import nearest_by_curves
 from linework.llm.substrings import remove_repeats
@@ -115,7 +115,21 @@ def made_vectors(count=600, dims=32):
     return vectors, [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(1000 + 20 * i, v, None) for i, v in enumerate(odd)]
 
 
-def test_vector_groups_equal_brute_force(table):
+def test_blocks_of_a_crowded_filter_are_small_and_meet_once():
+    nodes, ids = np.repeat([5, 9], [300, 4]), np.arange(304)
+    rows, pairs, sides = vector_duplicates._block_pairs(nodes, ids, np.array([5]), np.array([10]))
+    met = np.zeros((304, 304), dtype=int)
+    for key in set(zip(nodes[rows].tolist(), pairs.tolist())):
+        here = (nodes[rows] == key[0]) & (pairs == key[1])
+        assert here.sum() < 120
+        met[np.ix_(rows[here], rows[here])] += vector_duplicates._links(np.ones((here.sum(), 1)), 0.5, sides[here])
+    assert (met == (nodes[:, None] == nodes) - np.eye(304, dtype=int)).all()
+
+
+@pytest.mark.parametrize("held", [4096, 24])
+def test_vector_groups_equal_brute_force(table, monkeypatch, held):
+    monkeypatch.setattr(vector_duplicates, "HELD", held)
+    monkeypatch.setattr(vector_duplicates, "TRIED", 2)
     vectors, rows = made_vectors()
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
