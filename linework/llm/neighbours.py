@@ -47,6 +47,23 @@ def _unit(vectors: np.ndarray, largest: float, query: bool) -> np.ndarray:
     return np.hstack([vectors / largest, np.sqrt(np.maximum(0, 1 - (norms / largest) ** 2))])
 
 
+def _candidates(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Rows that can be among the ``k`` best of a query: of equal vectors, those of the smallest ids; one more, as a query isn't its own."""
+    which = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, which))
+    ids, which = ids[order], which[order]
+    new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (which[1:] != which[:-1])])
+    order, which = order[new], which[new]
+    return order[np.arange(len(order)) - np.searchsorted(which, which) <= k]
+
+
+def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Rows of the ``k`` largest scores of each query; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, queries))
+    queries = queries[order]
+    return order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+
+
 def nearest_by_curves(table: DataFrame, every: int = 20, k: int = 20, curves: int = 24, stretches: int = 40) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found for each query.
 
@@ -100,16 +117,20 @@ def nearest_by_curves(table: DataFrame, every: int = 20, k: int = 20, curves: in
                 if first in (0, len(part)):
                     continue
                 ids, vecs = part.column(2).to_numpy(), matrix(part.column(3))
+                some = _candidates(ids[:first], vecs[:first], k)
+                others, held = ids[some], vecs[some]
                 for at in range(first, len(part), 512):
                     asked = vecs[at : at + 512]
-                    scores = asked @ vecs[:first].T
-                    scores[ids[at : at + 512, None] == ids[None, :first]] = -np.inf
-                    if first > k:  # a hair below the k-th, so that ties are settled by the exact measure
-                        floor = np.partition(scores, first - k, axis=1)[:, first - k, None]
+                    scores = asked @ held.T
+                    scores[ids[at : at + 512, None] == others] = -np.inf
+                    if len(some) > k:  # a hair below the k-th, so that ties are settled by the exact measure
+                        floor = np.partition(scores, len(some) - k, axis=1)[:, len(some) - k, None]
                         scores[scores < floor - 1e-9 * np.abs(floor)] = -np.inf
                     query, found = np.nonzero(scores > -np.inf)
-                    exact = np.einsum("ij,ij->i", asked[query], vecs[found])
-                    columns = [ids[at + query], ids[found], exact]
+                    steps = [slice(i, i + 65536) for i in range(0, len(query), 65536)]
+                    exact = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", asked[query[s]], held[found[s]]) for s in steps)])
+                    best = _best(query, others[found], exact, k)
+                    columns = [ids[at + query[best]], others[found[best]], exact[best]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     dealt = vectors.mapInArrow(deal, "cell long, query boolean, vec_id long, vec array<float>")

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from linework.llm import near_duplicates, vector_duplicates
+from linework.llm import near_duplicates, neighbours, vector_duplicates
 from linework.llm.near_duplicates import near_duplicate_groups
 from linework.llm.neighbours import nearest_by_curves
 from linework.llm.substrings import remove_repeats
@@ -142,6 +142,19 @@ def test_vector_groups_equal_brute_force(table, monkeypatch, held):
     assert vector_groups(table([], VECTORS)).count() == 0
 
 
+def test_only_the_best_of_tied_candidates_are_kept():
+    rng = np.random.default_rng(8)
+    ids, vectors = rng.permutation(500), rng.integers(0, 2, (500, 3)).astype(float)
+    some = neighbours._candidates(ids, vectors, 4)
+    assert len(some) == 8 * 5
+    for value in np.unique(vectors, axis=0):
+        same = (vectors == value).all(axis=1)
+        assert sorted(ids[some][same[some]]) == sorted(ids[same])[:5]
+    queries, scores = rng.integers(0, 9, 500), rng.integers(0, 3, 500).astype(float)
+    expected = [row for q in range(9) for row in sorted(np.flatnonzero(queries == q), key=lambda i: (-scores[i], ids[i]))[:4]]
+    assert neighbours._best(queries, ids, scores, 4).tolist() == expected
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(table):
     vectors, rows = made_vectors()
     scores = vectors.astype(float) @ vectors.astype(float).T
