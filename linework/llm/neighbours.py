@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.hilbert import hilbert_keys
-from linework.llm.vectors import group_edges, matrix, usable_vectors, whole_groups
+from linework.llm.vectors import group_edges, matrix, of_each_length, usable_vectors, whole_groups
 
 DIMENSIONS, BITS = 6, 4
 #: Rows of a stretch that one task holds at a time; larger stretches are spread over several.
@@ -74,37 +74,41 @@ def nearest_by_curves(table: DataFrame, every: int = 20, k: int = 20, curves: in
     """
     vectors = usable_vectors(table)
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    count, largest, dims = vectors.agg(F.count(F.lit(1)), F.max(norm), F.max(F.size("vec"))).first()
-    if not count:
+    lengths = vectors.groupBy(F.size("vec")).agg(F.count(F.lit(1)), F.max(norm)).collect()  # each length is searched by itself
+    if not lengths:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    chunks = -(-count // (stretches * HELD))
+    largest = {dims: norm for dims, _, norm in lengths}
+    chunks_of = {dims: -(-count // (stretches * HELD)) for dims, count, _ in lengths}
+    before = np.cumsum([0, *(curves * stretches * n for n in chunks_of.values())]).tolist()
+    first_cell = dict(zip(chunks_of, before))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _curve_keys(_unit(matrix(batch.column(1)), largest, False), curves)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in keys.T], [f"k{c}" for c in range(curves)])
+        for dims, batch in (part for whole in batches for part in of_each_length(whole, 1)):
+            keys = _curve_keys(_unit(matrix(batch.column(1)), largest[dims], False), curves)
+            columns = [pa.array(np.full(len(keys), dims)), *(pa.array(c) for c in keys.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["dims", *(f"k{c}" for c in range(curves))])
 
-    vectors = vectors.where(F.size("vec") == dims)
-    numbered = vectors.mapInArrow(number, ", ".join(f"k{c} long" for c in range(curves)))
+    numbered = vectors.mapInArrow(number, ", ".join(["dims long", *(f"k{c} long" for c in range(curves))]))
     shares = [i / stretches for i in range(1, stretches)]
-    bounds = numbered.agg(*(F.percentile_approx(f"k{c}", shares) for c in range(curves))).first()
+    ends = numbered.groupBy("dims").agg(*(F.percentile_approx(f"k{c}", shares) for c in range(curves))).collect()
+    bounds = {dims: of_curves for dims, *of_curves in ends}
     names = ["cell", "query", "vec_id", "vec"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every row to its stretch of every ordering; queries also to the neighbouring stretches, all chunks of them."""
-        for batch in batches:
-            ids, vecs = batch.column(0).to_numpy(), matrix(batch.column(1))
+        for dims, batch in (part for whole in batches for part in of_each_length(whole, 1)):
+            ids, vecs, chunks = batch.column(0).to_numpy(), matrix(batch.column(1)), chunks_of[dims]
             asked = np.flatnonzero(ids % every == 0)
             sides = [(np.arange(len(ids)), False, [0], 1)] + [(asked, True, [-1, 0, 1], chunks)] * bool(len(asked))
             for rows, query, steps, copies in sides:
-                keys = _curve_keys(_unit(vecs[rows], largest, query), curves)
+                keys = _curve_keys(_unit(vecs[rows], largest[dims], query), curves)
                 for c in range(curves):
-                    stretch = np.searchsorted(np.array(bounds[c]), keys[:, c])
+                    stretch = np.searchsorted(np.array(bounds[dims][c]), keys[:, c])
                     for step in steps:
                         good = np.flatnonzero((stretch + step >= 0) & (stretch + step < stretches))
                         for copy in range(copies):
                             chunk = np.full(len(good), copy) if query else ids[rows[good]] % chunks
-                            cell = (c * stretches + stretch[good] + step) * chunks + chunk
+                            cell = first_cell[dims] + (c * stretches + stretch[good] + step) * chunks + chunk
                             some = batch.take(pa.array(rows[good]))
                             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.full(len(good), query)), *some.columns], names)
 

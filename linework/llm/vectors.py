@@ -25,6 +25,13 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
+def of_each_length(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch by the length of their vectors."""
+    sizes = np.diff(batch.column(column).offsets.to_numpy())
+    for dims in np.unique(sizes).tolist():
+        yield dims, batch.take(pa.array(np.flatnonzero(sizes == dims)))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows in which no group is cut; batches are sorted by their first column."""
     held = None

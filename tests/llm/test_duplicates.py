@@ -168,3 +168,11 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(table):
     assert all(list(sorted(f)) == list(range(1, 21)) for f in found.values())
     assert np.mean([len(best[q] & set(f.values())) / 20 for q, f in found.items()]) >= 0.9
     assert nearest_by_curves(table([], VECTORS)).count() == 0
+
+
+def test_vectors_of_another_length_are_searched_by_themselves(table):
+    _, rows = made_vectors()
+    alone = {tuple(r) for r in nearest_by_curves(table(rows, VECTORS)).collect()}
+    longer = [(2000, [1.0] * 40, 0), (2001, [2.0] * 40, 0), (2003, [1.0], 0)]
+    together = {tuple(r) for r in nearest_by_curves(table(rows + longer, VECTORS)).collect()}
+    assert together == alone | {(2000, 1, 2001, 80.0)}
