@@ -28,9 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near copies. Rows without an id all stay."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, of smallest id, of each group of near copies. Rows without an id all stay."""
+    copies = near_duplicates.surplus_copies(docs).withColumnRenamed("text_key", "_key")
+    keyed = docs.withColumn("_key", F.xxhash64(F.col("text").cast("string")))
+    left = keyed.join(copies, ["doc_id", "_key"], "left_anti")
+    repeated = copies.where("kept")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"]))
+    return left.select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.membership import rows_near_keys
@@ -88,9 +88,9 @@ def _picked(similarity: float) -> list[tuple[int, int]]:
 
 
 def _sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id, n_shingles, sum_a, sum_b, sketch, nodes``: each document's set in brief, with its first nodes."""
+    """``doc_id, text_key, n_shingles, sum_a, sum_b, sketch, nodes``: each document's set in brief, with its first nodes."""
     picked = _picked(similarity)
-    names = ["doc_id", "n_shingles", "sum_a", "sum_b", "sketch", "nodes"]
+    names = ["doc_id", "text_key", "n_shingles", "sum_a", "sum_b", "sketch", "nodes"]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,11 +104,12 @@ def _sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFram
                 parts = np.ascontiguousarray(least.T.astype(np.uint8))
                 edges = np.where(np.diff(offsets) > 0, len(picked), 0)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *edges]), pa.int32()), pa.array(nodes[full].ravel()))
-                columns = [batch.column(0).slice(row, end - row), pa.array(np.diff(offsets)), *map(pa.array, _sums(hashes, offsets))]
+                columns = [batch.column(c).slice(row, end - row) for c in (0, 2)]
+                columns += [pa.array(np.diff(offsets)), *map(pa.array, _sums(hashes, offsets))]
                 columns += [pa.array([p.tobytes() for p in parts], pa.binary()), lists]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch binary, nodes array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, sum_a long, sum_b long, sketch binary, nodes array<long>")
 
 
 def _alike(one: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -338,6 +339,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _grouped_rows(docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``doc_id, text_key, n_shingles, group, group_id``: every row with its group, null if alone, and the group's smallest ``doc_id``."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sketched = _sketch_documents(docs.withColumn("text_key", F.xxhash64("text")), size, similarity)
+    read = checkpoint(sketched.withColumn("row", F.monotonically_increasing_id()))
+    linked = read.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    equal = ["n_shingles", "sum_a", "sum_b"]
+    copies = linked.groupBy(*equal).agg(F.min(F.struct("doc_id", "row")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    copies = checkpoint(copies.where("_n > 1").select(*equal, F.col("_first.doc_id").alias("first_id"), F.col("_first.row").alias("first")))
+    linked = checkpoint(linked.join(copies, equal, "left").withColumn("first", F.coalesce("first", "row")))
+    sets = linked.where("row = first")
+    groups = _linked_groups(docs, sets, size, similarity).withColumnsRenamed({"row": "first", "group": "component"})
+    named = groups.join(sets.select("first", "doc_id"), "first")
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("least_id"))
+    named = checkpoint(named.join(smallest, "component").select("first", "component", "least_id"))
+    group, group_id = F.coalesce("component", "first").alias("group"), F.coalesce("least_id", "first_id").alias("group_id")
+    placed = linked.select("row", "first", "first_id").join(named, "first", "left").select("row", group, group_id)
+    return read.select("row", "doc_id", "text_key", "n_shingles").join(placed.where("group_id is not null"), "row", "left").drop("row")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75, shingle: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: each document's group of near copies.
 
@@ -347,19 +368,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75, shingle: in
     id. A document without text or words is linked with nothing, nor is one
     without ``doc_id``, whose ``component_id`` is null.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    read = checkpoint(_sketch_documents(docs, shingle, similarity).withColumn("row", F.monotonically_increasing_id()))
-    linked = read.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    equal = ["n_shingles", "sum_a", "sum_b"]
-    copies = linked.groupBy(*equal).agg(F.min(F.struct("doc_id", "row")).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    copies = checkpoint(copies.where("_n > 1").select(*equal, F.col("_first.doc_id").alias("first_id"), F.col("_first.row").alias("first")))
-    linked = checkpoint(linked.join(copies, equal, "left").withColumn("first", F.coalesce("first", "row")))
-    sets = linked.where("row = first")
-    groups = _linked_groups(docs, sets, shingle, similarity).withColumnsRenamed({"row": "first", "group": "component"})
-    named = groups.join(sets.select("first", "doc_id"), "first")
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("group_id"))
-    named = checkpoint(named.join(smallest, "component").select("first", "group_id"))
-    placed = linked.select("row", "first", "first_id").join(named, "first", "left").select("row", F.coalesce("group_id", "first_id").alias("_group"))
-    out = read.select("row", "doc_id", "n_shingles").join(placed.where("_group is not null"), "row", "left")
-    component = F.coalesce("_group", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    component = F.coalesce("group_id", "doc_id")
+    rows = _grouped_rows(docs, shingle, similarity)
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def surplus_copies(docs: DataFrame, similarity: float = 0.75, shingle: int = 5) -> DataFrame:
+    """``doc_id, text_key, kept``: what has to go for one row of each group of near copies to stay.
+
+    ``text_key`` is ``xxhash64`` of the text, so unrelated texts of one ``doc_id``
+    are told apart. Rows of a listed id and text all go; if ``kept``, all but one.
+    """
+    rows = checkpoint(_grouped_rows(docs, shingle, similarity).where("group is not null"))
+    later = rows.where("doc_id <> group_id").select("doc_id", "text_key", F.lit(False).alias("kept")).distinct()
+    first = rows.where("doc_id = group_id").groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("_n"))
+    first = first.withColumn("kept", F.row_number().over(Window.partitionBy("group").orderBy("text_key")) == 1)
+    return checkpoint(later.union(first.where("_n > 1 or not kept").select("doc_id", "text_key", "kept")))

@@ -9,3 +9,13 @@ def test_documents_without_known_languages_stay(spark):
     rows = [(1, "the cat", None), (2, "日本", None), (3, "12 !?", None), (4, "", None), (5, None, None), (None, "É", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "xyz")
+    rows = [(3, one), (5, one), (5, other), (7, third), (7, third), (8, third + " more"), (9, one + " a"), (9, one + " b")]
+    rows += [(2, "five words of one text"), (2, "Five words of one text"), (None, one), (None, one)]
+    docs = spark.createDataFrame([(*r, None) for r in rows], SCHEMA)
+    kept = [(r.doc_id, r.text.lower()) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    expected = [(3, one), (5, other), (7, third), (2, "five words of one text"), (None, one), (None, one)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
