@@ -130,7 +130,7 @@ def test_shards_are_near_equal_and_keep_equal_texts_together(table):
 def test_copies_of_one_text_with_a_third_of_the_bytes_are_spread_evenly(table):
     rng = np.random.default_rng(6)
     rows = [(i, rng.bytes(int(n)).hex()) for i, n in enumerate(np.exp(rng.uniform(2, 8, 4000)))]
-    copy = "many copies " * 50
+    copy = "many copies " * 250  # its size is near the median of all bytes
     rows += [(10_000 + i, copy) for i in range(sum(len(t) for _, t in rows) // (2 * len(copy)))]
     weight = [0] * 8
     for r in shard_documents(table(rows), shards=8).collect():
