@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.operators.joins import spread_join
+from linework.session import checkpoint
 
 
 def matrix_add(*dfs: DataFrame, keys: tuple[str, ...] = ("i", "j"), value: str = "v") -> DataFrame:
@@ -68,6 +69,24 @@ def matrix_multiply(
     return prod.where(F.col("v") != 0).select(F.col("_i").alias("i"), F.col("_j").alias("j"), "v")
 
 
+def matrix_power(a: DataFrame, k: int) -> DataFrame:
+    """``i, j, v``: nonzero cells of the product of ``k`` factors ``a``, whose cells must be unique.
+
+    Repeated squaring: about log2(k) squares and as many products, each stored
+    before the next one reads it twice. A cell beyond 64 bits fails the job.
+    """
+    if k < 1:
+        raise ValueError(f"the power must be at least 1, not {k}")
+    square, power = a.where("v <> 0").select("i", "j", F.col("v").cast("bigint")), None
+    while True:
+        if k % 2:
+            power = square if power is None else checkpoint(matrix_multiply(power, square, on_duplicate=None))
+        k //= 2
+        if not k:
+            return power
+        square = checkpoint(matrix_multiply(square, square, on_duplicate=None))
+
+
 def gram(a: DataFrame) -> DataFrame:
     """``i, j, v``: nonzero cells of ``A @ A^T`` for ``a`` (``i, j, v``).
 

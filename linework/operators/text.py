@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import code_point_length, code_points, fold_word, tokens
+from linework.session import checkpoint
 
 
 def word_tokens(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -144,3 +145,20 @@ def char_class_counts(df: DataFrame, group: str, line: str = "line") -> DataFram
     )
     other = F.col("chars") - sum((F.col(n) for n in names), F.lit(0))
     return summed.withColumn("other", other.cast("bigint"))
+
+
+def tf_idf(df: DataFrame, line: str = "line", line_key: str = "line_id", file_key: str = "file_name") -> DataFrame:
+    """``<file_key>, word, n, files, weight`` of every token of every file, copies of a line collapsed.
+
+    ``weight`` is the token's share of the file's tokens times the natural
+    logarithm of all files per file that has the token; a token of all files
+    has weight 0. Files are counted before their tokens, so one without any
+    counts too. Counts per file and token are stored once and read three times.
+    """
+    all_files = df.select(file_key).distinct().count()
+    lines = df.select(line_key, file_key, line).dropDuplicates([line_key])
+    counts = checkpoint(word_tokens(lines, line, (file_key,)).groupBy(file_key, "word").agg(F.count(F.lit(1)).alias("n")))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    sizes = counts.groupBy(file_key).agg(F.sum("n").alias("_tokens"))
+    weight = F.col("n") / F.col("_tokens") * F.log(F.lit(all_files) / F.col("files"))
+    return counts.join(files, "word").join(sizes, file_key).select(file_key, "word", "n", "files", weight.alias("weight"))

@@ -142,6 +142,13 @@ SELECT file_name, word, count(*) AS n FROM t GROUP BY 1, 2
 """
 
 
+TF_IDF_SQL = WORD_COUNT_BY_FILE_SQL.replace("SELECT file_name, word, count(*) AS n", ", c AS (SELECT file_name, word, count(*) AS n") + """)
+SELECT file_name, word, n, count(*) OVER (PARTITION BY word) AS files,
+       n / sum(n) OVER (PARTITION BY file_name) * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / files) AS weight
+FROM c
+"""
+
+
 def char_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per corpus file, code points by Unicode class: letters, marks, numbers, punctuation, symbols, separators, other.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.fields import field, java_trim, split_fields
 from linework.operators.records import distinct_sorted_list, exclude_value, first_copy, group_concat, record_quality
+from linework.operators.running import chunk_lists
 from linework.session import fresh_dir
 from linework.sources.landing import read_table
 from linework.sources.layouts import mark_fields, marks, students
@@ -142,6 +143,25 @@ FROM f WHERE fields < 5
 """
 
 
+def grade_name_chunks(spark: SparkSession, folder: str, chunk_size: int = 100) -> DataFrame:
+    """``grade, chunk, names``: the non-empty names of each grade, sorted, in numbered chunks.
+
+    Joined in order, a grade's chunks are its list of names; as rows of bounded
+    size they fit whatever number of students a grade has.
+    """
+    named = student_records(spark, folder).where("complete").select("grade", F.nullif("name", F.lit("")).alias("name"))
+    return chunk_lists(named, "grade", "name", chunk_size, "names")
+
+
+GRADE_NAME_CHUNKS_SQL = f"""
+WITH f AS (SELECT {SPLIT_SQL} AS p FROM student_lines),
+t AS (SELECT {TRIM_SQL.format("p[5]")} AS grade, {TRIM_SQL.format("p[2]")} AS name FROM f WHERE len(p) >= 5),
+n AS (SELECT grade, name, (row_number() OVER (PARTITION BY grade ORDER BY name) - 1) // 100 + 1 AS chunk FROM t WHERE name <> '')
+SELECT grade, CAST(chunk AS BIGINT) AS chunk, list(name ORDER BY name) AS names FROM n GROUP BY 1, 2
+UNION ALL SELECT grade, 1, [] FROM t GROUP BY 1 HAVING max(name) = ''
+"""
+
+
 def distinct_names_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """``grade, names, n_names``: distinct non-empty trimmed names per grade, sorted."""
     complete = student_records(spark, folder).where("complete")

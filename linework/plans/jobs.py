@@ -171,6 +171,14 @@ def run_inbound_links_job(lines: DataFrame, output: str, click_distance: int = 2
     return lists
 
 
+def run_tf_idf_job(lines: DataFrame, output: str) -> DataFrame:
+    """Weigh every token of every file; write ``file_name, word, n, files, weight`` to ``output`` (Parquet)."""
+    spark = lines.sparkSession
+    require_absent(spark, output)
+    text.tf_idf(lines).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 # name -> (runner, number of folder arguments)
 JOBS = {
     "word_count": (run_word_count_job, 2),
@@ -246,3 +254,7 @@ def tagged_matrix_product_3x3_job(spark: SparkSession, folder: str) -> DataFrame
 
 def inbound_links_job(spark: SparkSession, folder: str, click_distance: int = 2) -> DataFrame:
     return run_inbound_links_job(_landing(spark, folder, "link_lines"), _out(spark, "inbound-links"), click_distance)
+
+
+def tf_idf_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_tf_idf_job(_landing(spark, folder, "corpus_lines"), _out(spark, "tf-idf"))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linework.operators import graph
+from linework.operators import graph, web
+from linework.operators.running import chunk_lists
 from linework.sources.landing import read_table
 from linework.sources.layouts import link_edges
 
@@ -151,3 +152,59 @@ def clicks_to_home(spark: SparkSession, folder: str, target: str = HOME_PAGE) ->
 def link_components(spark: SparkSession, folder: str) -> DataFrame:
     """``page, component, size``: weakly connected components named by their smallest page."""
     return graph.connected_components(edges(spark, folder).select("src", "dest"))
+
+
+def inbound_link_chunks(spark: SparkSession, folder: str, chunk_size: int = 100) -> DataFrame:
+    """``dest, chunk, sources``: the inbound link list of each page in numbered chunks.
+
+    Joined in order, a page's chunks are the list of :func:`inbound_links`; as
+    rows of bounded size they fit whatever number of links a page has.
+    """
+    return chunk_lists(edges(spark, folder).select("dest", "src"), "dest", "src", chunk_size, "sources")
+
+
+INBOUND_LINK_CHUNKS_SQL = EDGES_SQL + """, p AS (
+  SELECT dest, src, (row_number() OVER (PARTITION BY dest ORDER BY src) - 1) // 100 + 1 AS chunk FROM e
+)
+SELECT dest, CAST(chunk AS BIGINT) AS chunk, list(src ORDER BY src) AS sources FROM p GROUP BY 1, 2
+"""
+
+
+def link_bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """``page, component, size, region``: strongly connected components and how they hang on the largest.
+
+    Pages of the largest component are the ``core``, others with a path to it
+    are ``in``, those with a path from it ``out``, and the rest ``other``.
+    """
+    return web.bow_tie(edges(spark, folder).select("src", "dest"))
+
+
+def related_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``page, rank, related, shared, similarity``: the pages most often linked together with each page."""
+    return web.related_pages(edges(spark, folder).select("src", "dest"), k)
+
+
+RELATED_PAGES_SQL = EDGES_SQL + """, u AS (SELECT DISTINCT src, dest FROM e),
+n AS (SELECT dest, count(*) AS n FROM u GROUP BY 1),
+s AS (SELECT x.dest AS page, y.dest AS related, count(*) AS shared
+      FROM u x JOIN u y ON x.src = y.src AND x.dest <> y.dest GROUP BY 1, 2),
+r AS (SELECT s.*, shared / (a.n + b.n - shared) AS similarity
+      FROM s JOIN n a ON a.dest = page JOIN n b ON b.dest = related)
+SELECT page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related) AS INTEGER) AS rank,
+       related, shared, similarity
+FROM r QUALIFY rank <= 10
+"""
+
+
+def inbound_links_within_clicks(spark: SparkSession, folder: str, max_clicks: int = 3) -> DataFrame:
+    """``dest, src, clicks``: every page that reaches ``dest`` in at most ``max_clicks``, and the fewest it takes."""
+    return web.sources_within(edges(spark, folder).select("src", "dest"), max_clicks)
+
+
+INBOUND_LINKS_WITHIN_CLICKS_SQL = EDGES_SQL + """, u AS (SELECT DISTINCT src, dest FROM e),
+two AS (SELECT DISTINCT y.dest, x.src FROM u x JOIN u y ON x.dest = y.src),
+three AS (SELECT DISTINCT y.dest, x.src FROM two x JOIN u y ON x.dest = y.src)
+SELECT dest, src, CAST(min(clicks) AS INTEGER) AS clicks FROM (
+  SELECT dest, src, 1 AS clicks FROM u UNION ALL SELECT dest, src, 2 FROM two UNION ALL SELECT dest, src, 3 FROM three
+) GROUP BY 1, 2
+"""

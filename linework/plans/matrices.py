@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators.matrix import gram, line_totals, matrix_add, matrix_multiply, matrix_transpose
+from linework.operators.matrix import gram, line_totals, matrix_add, matrix_multiply, matrix_power, matrix_transpose
 from linework.session import checkpoint
 from linework.sources.landing import read_table
 from linework.sources.layouts import coordinate_cells, keyed_cells, tagged_cells
@@ -180,6 +180,17 @@ GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
 """
 
 
+def operand_power(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """``i, j, v``: nonzero cells of operand A to the power of ``k`` (largest value per repeated cell)."""
+    return matrix_power(operand_cells(read_table(spark, folder, "tagged_lines"), tags=("A",)).drop("tag"), k)
+
+
+OPERAND_CUBE_SQL = TAGGED_CELLS_SQL + """, s AS (SELECT x.i, y.j, sum(x.v * y.v) AS v FROM a x JOIN a y ON x.j = y.i GROUP BY 1, 2)
+SELECT s.i, a.j, CAST(sum(s.v * a.v) AS BIGINT) AS v FROM s JOIN a ON s.j = a.i
+GROUP BY 1, 2 HAVING sum(s.v * a.v) <> 0
+"""
+
+
 def tagged_product_3x3(spark: SparkSession, folder: str) -> DataFrame:
     """``i, j, v``: the product with every index bounded to 0..2 (m = n = p = 3)."""
     cells = operands(spark, folder, bits=32)

@@ -4,7 +4,7 @@ import pytest
 
 from compare import diff, duck_rows, duckdb_for, spark_rows
 from conftest import data_dir
-from linework.plans import bills, corpus, grades, int_bills, jobs, links, matrices, merge
+from linework.plans import bills, corpus, grades, int_bills, jobs, ledger, links, matrices, merge
 from linework.streaming import jobs as streaming
 
 # (query, reference SQL, whether row order is part of the result)
@@ -66,6 +66,13 @@ CASES = {
     "bill_amount_outliers": (bills.bill_amount_outliers, bills.BILL_AMOUNT_OUTLIERS_SQL, False),
     "word_count_by_file": (corpus.word_count_by_file, corpus.WORD_COUNT_BY_FILE_SQL, False),
     "student_grade_by_roll": (grades.student_grade_by_roll, grades.STUDENT_GRADE_BY_ROLL_SQL, False),
+    "tf_idf_job": (jobs.tf_idf_job, corpus.TF_IDF_SQL, False),
+    "branch_ledger_job": (ledger.branch_ledger_job, ledger.BRANCH_LEDGER_SQL, False),
+    "grade_name_chunks": (grades.grade_name_chunks, grades.GRADE_NAME_CHUNKS_SQL, False),
+    "operand_power": (matrices.operand_power, matrices.OPERAND_CUBE_SQL, False),
+    "related_pages": (links.related_pages, links.RELATED_PAGES_SQL, False),
+    "inbound_link_chunks": (links.inbound_link_chunks, links.INBOUND_LINK_CHUNKS_SQL, False),
+    "inbound_links_within_clicks": (links.inbound_links_within_clicks, links.INBOUND_LINKS_WITHIN_CLICKS_SQL, False),
     # end states of the incremental merge and of the streaming jobs
     "branch_totals_merge": (merge.branch_totals_merge, bills.BRANCH_TOTALS_SQL, False),
     "streaming_word_count": (streaming.streaming_word_count, corpus.WORD_COUNT_SQL, False),
