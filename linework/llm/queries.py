@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import block_labels, bpe, languages, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
+from linework.llm import block_labels, bpe, divergence, languages, mixing, near_duplicates, neighbours, packing, sharding, substrings, token_files, vector_duplicates
 from linework.llm.tokens import tokenizer_file
 from linework.session import fresh_dir
 
@@ -79,3 +79,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article text of all web pages."""
     texts = block_labels.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source weights of 5, 2 and 1 in turn and report the words taken from each."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    mix = mixing.mix_sources(docs.select("doc_id", "source", words.alias("size")))
+    taken = F.coalesce(F.sum(F.when(F.col("shard").isNotNull(), F.col("size"))), F.lit(0)).alias("taken")
+    facts = [F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")]
+    shards = F.sort_array(F.collect_list("shard")).alias("shards")
+    return mix.groupBy("row").agg(*facts, taken, shards).drop("row")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the vocabulary of each source with the others of its language, over all documents."""
+    return divergence.source_divergence(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -87,9 +87,9 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def find_words(texts: Texts) -> Words:
-    """Maximal runs without ASCII white space, never across documents."""
-    inside = ~ASCII_SPACE[texts.data]
+def find_words(texts: Texts, outside: np.ndarray = ASCII_SPACE) -> Words:
+    """Maximal runs without the bytes marked in ``outside`` (ASCII white space), never across documents."""
+    inside = ~outside[texts.data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = texts.offsets[:-1][np.diff(texts.offsets) > 0]
