@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.operators.joins import spread_join
-from linework.session import checkpoint
+from linework.session import checkpoint, release_unused
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
@@ -301,6 +301,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
         bad_center = parent.join(has_smaller, "v").limit(1).count()
         bad_leaf = parent.join(deg.where(F.col("_d") > 1), "u").limit(1).count()
+        release_unused(edges.sparkSession)
         if bad_center == 0 and bad_leaf == 0:
             break
     label = e.where(F.col("v") < F.col("u")).select(F.col("u").alias("page"), F.col("v").alias("component"))
