@@ -33,7 +33,7 @@ from linework.llm.membership import rows_near_keys
 from linework.llm.vectors import group_edges, whole_groups
 from linework.llm.words import find_words, mix, range_hashes, run_hashes, run_starts, text_slices, word_hashes
 from linework.operators.graph import connected_components
-from linework.session import checkpoint, fresh_dir
+from linework.session import checkpoint, fresh_dir, release_unused
 
 #: Minwise hash functions; a sketch has a byte of each function's least token.
 FUNCTIONS = 128
@@ -280,6 +280,8 @@ def _linked_groups(docs: DataFrame, sets: DataFrame, size: int, similarity: floa
         # files tell their real size; estimates carried from round to round would grow without bound
         found = fresh_dir(docs.sparkSession, "links")
         _confirmed(pairs, texts, size, similarity).write.parquet(found)
+        del pairs, texts
+        release_unused(docs.sparkSession)
         return docs.sparkSession.read.parquet(found)
 
     nodes = _nodes(sets)
