@@ -24,6 +24,8 @@ from linework.llm.vectors import group_edges, matrix, of_each_length, usable_vec
 DIMENSIONS, BITS = 6, 4
 #: Rows of a stretch that one task holds at a time; larger stretches are spread over several.
 HELD = 4096
+#: Rows of a stretch at least, so that a window holds many times the neighbours asked for.
+LEAST = 256
 
 
 def _curve_keys(vectors: np.ndarray, curves: int) -> np.ndarray:
@@ -78,7 +80,9 @@ def nearest_by_curves(table: DataFrame, every: int = 20, k: int = 20, curves: in
     if not lengths:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     largest = {dims: norm for dims, _, norm in lengths}
-    chunks_of = {dims: -(-count // (stretches * HELD)) for dims, count, _ in lengths}
+    divisors = [n for n in range(1, stretches + 1) if stretches % n == 0]
+    stretches_of = {dims: max(n for n in divisors if n == 1 or n * LEAST <= count) for dims, count, _ in lengths}
+    chunks_of = {dims: -(-count // (stretches_of[dims] * HELD)) for dims, count, _ in lengths}
     before = np.cumsum([0, *(curves * stretches * n for n in chunks_of.values())]).tolist()
     first_cell = dict(zip(chunks_of, before))
 
@@ -97,15 +101,15 @@ def nearest_by_curves(table: DataFrame, every: int = 20, k: int = 20, curves: in
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every row to its stretch of every ordering; queries also to the neighbouring stretches, all chunks of them."""
         for dims, batch in (part for whole in batches for part in of_each_length(whole, 1)):
-            ids, vecs, chunks = batch.column(0).to_numpy(), matrix(batch.column(1)), chunks_of[dims]
+            ids, vecs, chunks, parts = batch.column(0).to_numpy(), matrix(batch.column(1)), chunks_of[dims], stretches_of[dims]
             asked = np.flatnonzero(ids % every == 0)
             sides = [(np.arange(len(ids)), False, [0], 1)] + [(asked, True, [-1, 0, 1], chunks)] * bool(len(asked))
             for rows, query, steps, copies in sides:
                 keys = _curve_keys(_unit(vecs[rows], largest[dims], query), curves)
                 for c in range(curves):
-                    stretch = np.searchsorted(np.array(bounds[dims][c]), keys[:, c])
+                    stretch = np.searchsorted(np.array(bounds[dims][c][stretches // parts - 1 :: stretches // parts]), keys[:, c])
                     for step in steps:
-                        good = np.flatnonzero((stretch + step >= 0) & (stretch + step < stretches))
+                        good = np.flatnonzero((stretch + step >= 0) & (stretch + step < parts))
                         for copy in range(copies):
                             chunk = np.full(len(good), copy) if query else ids[rows[good]] % chunks
                             cell = first_cell[dims] + (c * stretches + stretch[good] + step) * chunks + chunk

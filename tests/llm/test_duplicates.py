@@ -176,3 +176,13 @@ def test_vectors_of_another_length_are_searched_by_themselves(table):
     longer = [(2000, [1.0] * 40, 0), (2001, [2.0] * 40, 0), (2003, [1.0], 0)]
     together = {tuple(r) for r in nearest_by_curves(table(rows + longer, VECTORS)).collect()}
     assert together == alone | {(2000, 1, 2001, 80.0)}
+
+
+@pytest.mark.parametrize("rows", [3, 10, 25, 60])
+def test_small_tables_are_searched_in_full(table, rows):
+    vectors = np.random.default_rng(rows).standard_normal((rows, 8)).astype(np.float32)
+    got = nearest_by_curves(table([(i, v.tolist(), 0) for i, v in enumerate(vectors)], VECTORS)).collect()
+    exact = vectors.astype(np.float64) @ vectors.astype(np.float64).T
+    for query in range(0, rows, 20):
+        others = sorted((i for i in range(rows) if i != query), key=lambda i: (-exact[query, i], i))[:20]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == others
