@@ -191,10 +191,10 @@ def layouts(texts: list[str], count: int, seed: int = 0) -> Iterator[tuple[list[
 
 
 def fit_labeller(pages: list[str], count: int = 1500) -> BlockLabeller | None:
-    """Fit a labeller on ``count`` layouts filled with the blocks of ``pages``."""
-    texts = sorted({text[:2000] for page in pages for _, text, _ in text_blocks(page)})
-    if not texts:
+    """Fit a labeller on ``count`` layouts filled with the blocks of ``pages``, if there are any pages."""
+    if not pages:
         return None
+    texts = sorted({text[:2000] for page in pages for _, text, _ in text_blocks(page)}) or ["text"]
     made = list(layouts(texts, count))
     labeller = BlockLabeller(PATH_DIMS + WORD_DIMS + 3)
     labeller.fit([block_features(blocks) for blocks, _ in made], [labels for _, labels in made])
@@ -208,9 +208,12 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
     html, has an empty text.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    every = max(1, pages.count() // sample_pages)
-    sample = pages.where((F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0) & F.col("html").isNotNull())
-    labeller = fit_labeller(sorted(r[0] for r in sample.select("html").limit(2 * sample_pages).collect()))
+    filled = pages.where(F.col("html").rlike(r"[^\s]"))
+    every = max(1, filled.count() // sample_pages)
+    sample = filled.where(F.pmod(F.xxhash64("page_id", "html"), F.lit(every)) == 0).select("html").limit(2 * sample_pages).collect()
+    if not sample:  # by chance
+        sample = filled.select("html").limit(1).collect()
+    labeller = fit_labeller(sorted(r[0] for r in sample))  # there is none only if all pages are blank
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

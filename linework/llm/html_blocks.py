@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 #: Elements whose content is never text of the page.
 DROPPED = {"script", "style", "template", "noscript", "textarea", "select", "title", "svg", "iframe", "object"}
@@ -39,7 +40,9 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     blocks: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
-    linked = at = links = 0
+    open_: Counter[str] = Counter()  # of each name on the stack
+    linked = at = 0
+    last = page.rfind(">") + 1  # no tag ends later, so none is looked for there
 
     def close() -> None:
         nonlocal linked
@@ -50,15 +53,17 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     while at < len(page):
-        tag = _TAG.search(page, at)
+        tag = _TAG.search(page, at, last) if at < last else None
         text = page[at : tag.start() if tag else len(page)]
         if text:
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if open_["a"] else 0
         if not tag:
             break
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break  # a comment without an end hides the rest
             continue
         name = tag[2].lower()
         if name in DROPPED:
@@ -72,19 +77,22 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if name not in INLINE:
             close()
         if tag[1]:
-            if any(name == x for x, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while open_[name]:
+                closed = stack.pop()[0]
+                open_[closed] -= 1
+                if closed == name:
+                    break
         elif name not in VOID and not tag[3].endswith("/"):
             if name not in INLINE:
                 # an open paragraph ends before any block, an open item before the next one
                 for depth in range(len(stack) - 1, -1, -1):
                     if stack[depth][0] == "p" or stack[depth][0] == name and name in CLOSED_BY_NEXT:
+                        open_.subtract(x for x, _ in stack[depth:])
                         del stack[depth:]
                         break
                     if stack[depth][0] not in INLINE:
                         break
             stack.append((name, _labels(name, tag[3])))
-        links = sum(x == "a" for x, _ in stack)
+            open_[name] += 1
     close()
     return blocks

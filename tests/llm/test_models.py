@@ -1,11 +1,13 @@
 """Held-out accuracy of the language labeller and the block labeller."""
 
+import time
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from linework.llm import queries
 from linework.llm.block_labels import extract_text
+from linework.llm.html_blocks import text_blocks
 from linework.llm.languages import label_languages, learn_languages
 
 
@@ -53,3 +55,17 @@ def test_article_of_a_page_and_of_odd_pages(spark, table):
     assert got[10**6 + 1] == got[10**6 + 2] == ""
     assert all("©" not in text for text in got.values())
     assert extract_text(odd.limit(0)).count() == 0
+
+
+def test_one_page_with_text_among_many_without(spark):
+    rows = [(i, "u", None if i % 2 else "<div></div>") for i in range(1000)] + [(1000, "u", "<article><p>" + "The only words here. " * 20 + "</p></article>")]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 1001 and {i for i, text in got.items() if text} <= {1000}
+
+
+def test_broken_markup_takes_no_longer_than_its_length():
+    began = time.monotonic()
+    assert text_blocks("<p>x</p>" + "<b" * 500_000)[0][1] == "x"
+    assert [text for _, text, _ in text_blocks("<a>y" * 50_000 + "</i>" * 50_000)] == ["y" * 50_000]
+    assert [text for _, text, _ in text_blocks("<p>seen</p><!-- <p>not</p> ever")] == ["seen"]
+    assert time.monotonic() - began < 20
