@@ -109,7 +109,8 @@ def mix_sources(
     rows of a shard, in the order of ``place``, are shuffled. Give ids instead of
     long texts and join these afterwards.
 
-    A source's words differ from its target by half of one row at most. The null
+    A source's words differ from its target by half of one row at most, and by much
+    less where it has rows of many sizes. The null
     source is one of its own; a null size is 0; equal rows count each; a source
     without words has target 0 and isn't taken. The same rows, weights and seed
     give the same mix. An empty table gives an empty mix.
@@ -122,10 +123,16 @@ def mix_sources(
     named = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     order = F.struct(F.xxhash64(F.lit(seed), "id", "size").alias("h"), "id", "size")
     ordered = running_total(named.withColumn("_order", order), "source_no", "_order", "size", "_end")
+    # as many copies as end within the target; what is missing then is made up for by the row that fits best
+    whole = F.when(F.col("source_size") > 0, F.greatest(F.floor((F.col("target") - F.col("_end")) / F.col("source_size")) + 1, F.lit(0))).otherwise(0)
+    numbered = checkpoint(ordered.withColumns({"_copies": whole.cast("int"), "row": F.monotonically_increasing_id()}))
+    missing = numbered.groupBy("source_no").agg((F.first("target") - F.sum(F.col("size") * F.col("_copies"))).alias("_missing"))
+    off = F.abs(F.col("size") - F.col("_missing"))
+    spare = numbered.join(missing, "source_no").where((F.col("_copies") < F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))) & (off < F.col("_missing")))
+    added = spare.groupBy("source_no").agg(F.min(F.struct(off.alias("off"), "_order", "row")).alias("_a")).select(F.col("_a.row").alias("row"), F.lit(1).alias("_one"))
+    copies = F.col("_copies") + F.coalesce("_one", F.lit(0))
     middle = F.col("_end") - F.col("size") / 2
-    copies = F.when(F.col("source_size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0).cast("int")
-    numbered = ordered.withColumn("row", F.monotonically_increasing_id())
-    each = numbered.withColumn("copy", F.explode_outer(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
+    each = numbered.join(added, "row", "left").withColumn("copy", F.explode_outer(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
     at = (middle + F.col("copy") * F.col("source_size")) / F.col("target")
     each = each.withColumn("block", F.when(F.col("copy").isNotNull(), F.least(F.floor(at * F.col("n")), F.col("n") - 1).cast("bigint")))
 

@@ -60,7 +60,7 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     sources = {s: [r for r in mix if r.source == s] for s in ("big", "mid", None, "")}
     for s, members in sources.items():
         taken = sum(r["size"] for r in members if r.shard is not None)
-        assert abs(taken - members[0].target) <= 30, s
+        assert abs(taken - members[0].target) <= 2, s
         assert members[0].source_size == sum(n or 0 for _, x, n in rows if x == s)
     copies = np.unique([r.row for r in mix if r.shard is not None], return_counts=True)[1]
     assert copies.max() <= 3
