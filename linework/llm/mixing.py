@@ -127,8 +127,8 @@ def mix_sources(
     whole = F.when(F.col("source_size") > 0, F.greatest(F.floor((F.col("target") - F.col("_end")) / F.col("source_size")) + 1, F.lit(0))).otherwise(0)
     numbered = checkpoint(ordered.withColumns({"_copies": whole.cast("int"), "row": F.monotonically_increasing_id()}))
     missing = numbered.groupBy("source_no").agg((F.first("target") - F.sum(F.col("size") * F.col("_copies"))).alias("_missing"))
-    off = F.abs(F.col("size") - F.col("_missing"))
-    spare = numbered.join(missing, "source_no").where((F.col("_copies") < F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))) & (off < F.col("_missing")))
+    off = F.abs(F.col("size") - F.col("_missing"))  # one number for each source goes to every task
+    spare = numbered.join(F.broadcast(missing), "source_no").where((F.col("_copies") < F.ceil(F.col("target") / F.nullif("source_size", F.lit(0)))) & (off < F.col("_missing")))
     added = spare.groupBy("source_no").agg(F.min(F.struct(off.alias("off"), "_order", "row")).alias("_a")).select(F.col("_a.row").alias("row"), F.lit(1).alias("_one"))
     copies = F.col("_copies") + F.coalesce("_one", F.lit(0))
     middle = F.col("_end") - F.col("size") / 2
