@@ -52,7 +52,7 @@ def split_fields(line: Column | str, delimiter: str) -> Column:
     """
     line = _col(line)
     esc = re.escape(delimiter)
-    stripped = F.regexp_replace(line, f"(?:{esc})+\\z", "")
+    stripped = F.rtrim(line, F.lit(delimiter))
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -104,7 +104,7 @@ def is_decimal_text(text: Column | str) -> Column:
 def decimal_or_null(text: Column | str) -> Column:
     """Parse a decimal amount (blanks, sign, exponent allowed) as a double."""
     text = _col(text)
-    return F.when(is_decimal_text(text), java_trim(text).cast("double"))
+    return F.when(is_decimal_text(text), text.cast("double"))  # the cast ignores blanks around the number
 
 
 def day_from_path(path: Column | str) -> Column:

@@ -75,11 +75,13 @@ def decimal_bills(df: DataFrame) -> DataFrame:
     parts = split_fields("line", ",")
     out = df.withColumn("_f", parts).where(F.size("_f") == 2)
     amount_text = field("_f", 2)
-    amount = F.when(F.size("_f") != 2, F.lit(None).cast("double")).when(
-        is_decimal_text(amount_text), java_trim(amount_text).cast("double")
-    ).otherwise(F.raise_error(F.concat(F.lit("bad amount: '"), F.col("line"), F.lit("'"))))
-    # the id depends on the amount, so a bad line fails the job even where only ids are used
-    return out.withColumn("amount", amount).withColumn("branch_id", F.when(F.col("amount").isNotNull(), field("_f", 1))).drop("_f")
+    bad = F.raise_error(F.concat(F.lit("bad amount: '"), F.col("line"), F.lit("'")))
+    # each checks the amount's text, so a bad line fails the job even where only ids are used
+    checked = {
+        name: F.when(F.size("_f") != 2, F.lit(None)).when(is_decimal_text(amount_text), value).otherwise(bad)
+        for name, value in (("amount", amount_text.cast("double")), ("branch_id", field("_f", 1)))
+    }
+    return out.withColumns(checked).drop("_f")
 
 
 def int_bills(df: DataFrame) -> DataFrame:
