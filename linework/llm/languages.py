@@ -21,8 +21,8 @@ from linework.llm.words import FOLDED_CODES, Texts, Words, find_words, mix, rang
 
 #: Hashed features of each kind.
 BUCKETS = 1 << 16
-#: A chain is at most this many words of one text; influence doesn't reach that far.
-CHAIN = 64
+#: Words of a text's chain that are worked through one by one; such stretches of all texts go side by side.
+STRETCH = 64
 #: The model is fitted on at most about this many passages of each language, each this many characters long.
 PASSAGES, PASSAGE_CHARS = 500, 1500
 UNKNOWN = "und"
@@ -58,39 +58,71 @@ def _emissions(model: LanguageModel, texts: Texts, words: Words) -> np.ndarray:
     return scores
 
 
-def _chain_layout(offsets: np.ndarray, length: int) -> tuple[np.ndarray, int]:
-    """Place of every word in a grid with a row for each chain of at most ``length`` words, and the number of rows."""
+def _stretch_layout(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every word in a grid with a row for each stretch of at most ``length`` words, and each text's number of rows."""
     sizes = np.diff(offsets)
     rows = -(-sizes // length)
     within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-    return np.repeat((np.cumsum(rows) - rows) * length, sizes) + within, int(rows.sum())
+    return np.repeat((np.cumsum(rows) - rows) * length, sizes) + within, rows
 
 
-def _forward_backward(scores: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marginals of chains ``(time, chain, language)``, with the scaled messages of both directions."""
+def _messages_between(scores: np.ndarray, step: np.ndarray, used: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What all earlier and all later words of its text tell each stretch of ``(time, stretch, language)``."""
+    local = np.exp(scores - scores.max(axis=2, keepdims=True))
+    before, after = np.ones_like(local[0]), np.ones_like(local[0])
+    if rows.max(initial=0) < 2:
+        return before, after
+    through = local[0][:, :, None] * np.eye(len(step))  # (stretch, language of its first word, of its last)
+    for t in range(1, len(local)):
+        now = (through @ step) * local[t][:, None, :]
+        through = np.where(used[t][:, None, None], now / now.max(axis=(1, 2), keepdims=True), through)
+    first = np.cumsum(rows) - rows
+    for k in range(1, int(rows.max())):
+        at = first[rows > k] + k
+        message = np.einsum("ni,nij->nj", before[at - 1], through[at - 1]) @ step
+        before[at] = message / message.sum(axis=1, keepdims=True)
+    for k in range(int(rows.max()) - 1, 0, -1):
+        at = first[rows > k] + k
+        message = np.einsum("nij,nj->ni", through[at], after[at]) @ step.T
+        after[at - 1] = message / message.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def _forward_backward(
+    scores: np.ndarray, step: np.ndarray, before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0, used: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marginals of chains ``(time, chain, language)``, with the scaled messages of both directions.
+
+    ``before`` and ``after`` are messages from outside; places that aren't ``used`` at a chain's end count for nothing.
+    """
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
     forward, backward = np.empty_like(local), np.ones_like(local)
-    forward[0] = local[0] / local[0].sum(axis=1, keepdims=True)
+    backward[-1] = after
+    forward[0] = local[0] * before
+    forward[0] /= forward[0].sum(axis=1, keepdims=True)
     for t in range(1, len(local)):
         now = (forward[t - 1] @ step) * local[t]
         forward[t] = now / now.sum(axis=1, keepdims=True)
     for t in range(len(local) - 2, -1, -1):
         now = (local[t + 1] * backward[t + 1]) @ step.T
         backward[t] = now / now.sum(axis=1, keepdims=True)
+        if used is not None:
+            backward[t] = np.where(used[t + 1][:, None], backward[t], backward[t + 1])
     both = forward * backward
     return both / both.sum(axis=2, keepdims=True), forward, local * backward
 
 
 def word_languages(model: LanguageModel, texts: Texts, words: Words) -> np.ndarray:
-    """Probability of every language for every word, given the words around it."""
-    place, rows = _chain_layout(words.offsets, CHAIN)
+    """Probability of every language for every word, given all words of its text."""
+    place, rows = _stretch_layout(words.offsets, STRETCH)
     count = len(model.languages)
-    grid = np.zeros((rows * CHAIN, count))
-    grid[place] = _emissions(model, texts, words)
-    if not rows:
+    grid, used = np.zeros((rows.sum() * STRETCH, count)), np.zeros(rows.sum() * STRETCH, dtype=bool)
+    grid[place], used[place] = _emissions(model, texts, words), True
+    if not len(grid):
         return grid
-    chains = np.ascontiguousarray(grid.reshape(rows, CHAIN, count).transpose(1, 0, 2))
-    marginals = _forward_backward(chains, np.exp(model.transitions))[0]
+    stretches, used = np.ascontiguousarray(grid.reshape(-1, STRETCH, count).transpose(1, 0, 2)), used.reshape(-1, STRETCH).T
+    step = np.exp(model.transitions)
+    marginals = _forward_backward(stretches, step, *_messages_between(stretches, step, used, rows), used)[0]
     return marginals.transpose(1, 0, 2).reshape(-1, count)[place]
 
 

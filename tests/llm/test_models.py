@@ -1,14 +1,19 @@
 """Held-out accuracy of the language labeller and the block labeller."""
 
+import itertools
 import time
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from linework.llm import queries
+from linework.llm import languages, queries
 from linework.llm.block_labels import extract_text
 from linework.llm.html_blocks import text_blocks
 from linework.llm.languages import label_languages, learn_languages
+from linework.llm.words import find_words, text_slices
 
 
 @pytest.fixture
@@ -39,6 +44,35 @@ def test_texts_without_letters_have_no_language(table):
     assert learn_languages(table([], schema)) is None
 
 
+def test_word_languages_equal_the_sum_over_all_labellings(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = [5, 1, 0, 7, 2, 4]
+    texts = pa.array([" ".join(f"w{rng.integers(99)}" for _ in range(n)) for n in sizes])
+    _, _, data = next(text_slices(texts))
+    words = find_words(data)
+    model = languages.LanguageModel(["a", "b", "c"], np.zeros((4, 1, 3)), rng.standard_normal((3, 3)))
+    scores = 2 * rng.standard_normal((sum(sizes), 3))
+    monkeypatch.setattr(languages, "_emissions", lambda *_: scores)
+    expected, at = np.zeros_like(scores), 0
+    for n in sizes:
+        for labels in itertools.product(range(3), repeat=n):
+            weight = np.exp(sum(scores[at + i, x] for i, x in enumerate(labels)) + sum(model.transitions[p] for p in zip(labels, labels[1:])))
+            expected[at + np.arange(n), list(labels)] += weight
+        at += n
+    expected /= expected.sum(axis=1, keepdims=True)
+    for stretch in (1, 2, 3, 64):  # a text's words count together however they are cut
+        monkeypatch.setattr(languages, "STRETCH", stretch)
+        assert np.allclose(languages.word_languages(model, data, words), expected)
+
+
+def test_words_of_a_text_that_switches_language():
+    english, german = "the cat and the dog see that house ", "der Hund und die Katze sehen das Haus "
+    model = languages.fit_languages([english * 20, german * 20], ["en", "de"])
+    _, _, data = next(text_slices(pa.array([english * 9 + german * 9 + english])))
+    found = languages.word_languages(model, data, find_words(data)).argmax(axis=1)
+    assert [model.languages[i] for i in found] == ["en"] * 72 + ["de"] * 72 + ["en"] * 8
+
+
 # A made-up page with the furniture around an article that real pages have.
 PAGE = """<html><head><title>Site</title><script>var a = "<p>no</p>";</script></head><body><header><nav><ul><li><a href=/>Home</a>
 <li><a href=/b>Blog</a></ul></nav></header><div class="cookie-notice">We use cookies.</div><article><h1>A  title</h1>
