@@ -47,11 +47,19 @@ class CapFilters:
         self.parts = np.array_split(np.arange(dims), BLOCKS)
         codes = [rng.standard_normal((self.size, len(p))) for p in self.parts]
         self.codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12) for c in codes]
-        trial = rng.standard_normal((2000, dims))
-        scores = self._halves(trial / np.linalg.norm(trial, axis=1, keepdims=True))
-        picks = rng.integers(0, self.size**2, (2, 2000, 200))
-        sums = np.take_along_axis(scores[0], picks[0], 1) + np.take_along_axis(scores[1], picks[1], 1)
-        self.least = float(np.quantile(sums, max(0.0, 1 - PASSED / self.size**BLOCKS)))
+        trial = rng.standard_normal((1000, dims))
+        units = trial / np.linalg.norm(trial, axis=1, keepdims=True)
+        top = max(0, self.size**2 - 4096)  # lower scores of a half are in no filter that is passed
+        halves = [[np.sort(np.partition(x, top, axis=1)[:, top:], axis=1) for x in self._halves(units[i : i + 50])] for i in range(0, 1000, 50)]
+        left, right = (np.concatenate(side) for side in zip(*halves))
+        low, high = -1.0 * BLOCKS, 1.0 * BLOCKS
+        for _ in range(30):  # all filters that the trial vectors pass are counted, however rare they are
+            self.least = (low + high) / 2
+            passed = 0
+            for a, b in zip(left, right):
+                a = a[np.searchsorted(a, self.least - b[-1]) :]
+                passed += len(a) * len(b) - int(np.searchsorted(b, self.least - a).sum())
+            low, high = (self.least, high) if passed > PASSED * len(trial) else (low, self.least)
 
     def _halves(self, units: np.ndarray) -> list[np.ndarray]:
         """Scores of all code pairs of the first two blocks, and of the last two."""

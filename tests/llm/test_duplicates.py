@@ -186,3 +186,11 @@ def test_small_tables_are_searched_in_full(table, rows):
     for query in range(0, rows, 20):
         others = sorted((i for i in range(rows) if i != query), key=lambda i: (-exact[query, i], i))[:20]
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == others
+
+
+@pytest.mark.parametrize("filters", [10**5, 10**8, 10**9])
+def test_vectors_pass_few_filters_however_many_there_are(filters):
+    units = np.random.default_rng(1).standard_normal((400, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    caps = vector_duplicates.CapFilters(64, filters)
+    assert 14 <= np.mean([len(x) for i in range(0, 400, 50) for x in caps.passed(units[i : i + 50])]) < 45
