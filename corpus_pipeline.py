@@ -18,7 +18,7 @@ from linework.session import fresh_dir
 
 
 #: A document has a language if at least this part of its words is expected to be in it.
-ONE_LANGUAGE = 0.4
+ONE_LANGUAGE = 1 / 3
 
 
 def _own_names(docs: DataFrame) -> DataFrame:
