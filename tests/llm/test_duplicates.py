@@ -142,14 +142,15 @@ def test_vector_groups_equal_brute_force(table, monkeypatch, held):
     assert vector_groups(table([], VECTORS)).count() == 0
 
 
-def test_only_the_best_of_tied_candidates_are_kept():
+def test_only_the_best_of_tied_candidates_are_kept(table):
     rng = np.random.default_rng(8)
     ids, vectors = rng.permutation(500), rng.integers(0, 2, (500, 3)).astype(float)
-    some = neighbours._candidates(ids, vectors, 4)
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)]
+    some = neighbours.few_of_equal(table(rows + rows[:50], "vec_id long, vec array<float>"), 5).collect()
     assert len(some) == 8 * 5
     for value in np.unique(vectors, axis=0):
         same = (vectors == value).all(axis=1)
-        assert sorted(ids[some][same[some]]) == sorted(ids[same])[:5]
+        assert sorted(r.vec_id for r in some if r.vec == value.tolist()) == sorted(ids[same])[:5]
     queries, scores = rng.integers(0, 9, 500), rng.integers(0, 3, 500).astype(float)
     expected = [row for q in range(9) for row in sorted(np.flatnonzero(queries == q), key=lambda i: (-scores[i], ids[i]))[:4]]
     assert neighbours._best(queries, ids, scores, 4).tolist() == expected
@@ -188,6 +189,24 @@ def test_small_tables_are_searched_in_full(table, rows):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == others
 
 
+def test_grouped_vectors_are_found_in_short_windows(table, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = (rng.standard_normal((60, 16))[rng.integers(0, 60, 6000)] + 0.2 * rng.standard_normal((6000, 16))).astype(np.float32)
+    vectors[3000:5000] = vectors[3000]  # a third are copies of one vector
+    parts, fitted = [], neighbours._shortest
+    monkeypatch.setattr(neighbours, "_shortest", lambda *args: parts.append(fitted(*args)) or parts[-1])
+    monkeypatch.setattr(neighbours, "HELD", 50)
+    found = {}
+    for r in nearest_by_curves(table([(i, v.tolist(), 0) for i, v in enumerate(vectors)], VECTORS)).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    best = {q: np.lexsort((np.arange(6000), -scores[q]))[:20].tolist() for q in range(0, 6000, 20)}
+    assert all(sorted(found[q]) == list(range(1, 21)) for q in best)
+    assert np.mean([len(set(best[q]) & set(found[q].values())) / 20 for q in best]) >= 0.9
+    assert parts[0] >= 64  # 16 orderings of three stretches each hold less than the whole table
+
+
 @pytest.mark.parametrize("filters", [10**5, 10**8, 10**9])
 def test_vectors_pass_few_filters_however_many_there_are(filters):
     units = np.random.default_rng(1).standard_normal((400, 64))
