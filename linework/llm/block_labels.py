@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.llm.html_blocks import text_blocks
+from linework.llm.html_blocks import Path, text_blocks
 
 PATH_DIMS, WORD_DIMS, HIDDEN = 48, 16, 24
 #: Pages whose texts the labeller is fitted on, at most about this many.
@@ -30,14 +30,14 @@ BATCH_BLOCKS = 20_000
 ARTICLE_PARTS = [
     "article", "main", "main article", "div .content", "div .post", "div .entry .content", "section .article .body",
     "div .main .content", "div .story", "article .post div .text", "div .article", "main div .page .content",
-]
+]
 OTHER_PARTS = [
     "nav", "nav ul li", "ul .menu li", "header", "div .header", "header nav ul li", "footer", "div .footer", "footer ul li", "aside",
     "div .sidebar", "aside .sidebar ul li", "div .cookie .notice", "div .notice", "div .banner", "div .consent", "div .ad", "div .ads",
     "div .advert", "div .advertisement", "div .sponsored", "div .promo", "form", "form .search", "form .newsletter div", "div .subscribe",
     "div .comments", "section .comments", "ol .comment .list li", "div .comment", "div .related ul li", "div .share", "div .breadcrumb",
     "div .popup", "div .login form",
-]
+]
 ARTICLE_LEAVES = ["p", "p", "p", "p", "h", "h", "ul li", "ol li", "blockquote p", "table tr td", "pre", "div", "section p", ""]
 
 
@@ -47,18 +47,29 @@ def _hashed(word: str, dims: int) -> np.ndarray:
     return np.random.default_rng(zlib.crc32(word.encode())).standard_normal(dims).astype(np.float32) / np.sqrt(dims)
 
 
-@lru_cache(maxsize=20_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    """The tags and names above a block, those of headings alike."""
-    names = {x.rstrip("123456") if x[0] == "h" and x[1:].isdigit() else x for x in path} - {"html", "body"}
-    return np.sum([_hashed(x, PATH_DIMS) for x in sorted(names)], axis=0) if names else np.zeros(PATH_DIMS, np.float32)
+def _added(names: tuple[str, ...]) -> np.ndarray:
+    """Sum of the directions of tags and names, those of headings alike."""
+    names = [x.rstrip("123456") if x[0] == "h" and x[1:].isdigit() else x for x in names if x not in ("html", "body")]
+    return np.sum([_hashed(x, PATH_DIMS) for x in names], axis=0) if names else np.zeros(PATH_DIMS, np.float32)
 
 
-def block_features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+def _path_vector(path: Path, known: dict[int, np.ndarray]) -> np.ndarray:
+    """The tags and names above a block; ``known`` keeps the vectors of a page's paths, so that none is summed twice."""
+    new = []
+    while path and id(path) not in known:
+        new.append(path)
+        path = path[1]
+    vector = known[id(path)] if path else np.zeros(PATH_DIMS, np.float32)
+    for one in reversed(new):
+        vector = known[id(one)] = vector + _added(one[0])
+    return vector
+
+
+def block_features(blocks: list[tuple[Path, str, int]]) -> np.ndarray:
     """A row for each block: its path, a few of its words, its length and how much of it is links."""
-    rows = np.zeros((len(blocks), PATH_DIMS + WORD_DIMS + 3), dtype=np.float32)
+    rows, known = np.zeros((len(blocks), PATH_DIMS + WORD_DIMS + 3), dtype=np.float32), {}
     for row, (path, text, linked) in zip(rows, blocks):
-        row[:PATH_DIMS] = _path_vector(path)
+        row[:PATH_DIMS] = _path_vector(path, known)
         words = text.lower().encode().split(b" ")
         counts = np.bincount(np.array(list(map(zlib.crc32, words))) % WORD_DIMS, minlength=WORD_DIMS)
         row[PATH_DIMS:-3] = counts / len(words)  # each word adds to one dimension
@@ -162,20 +173,23 @@ class BlockLabeller:
                     w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
 
-def layouts(texts: list[str], count: int, seed: int = 0) -> Iterator[tuple[list[tuple[tuple[str, ...], str, int]], np.ndarray]]:
+def layouts(texts: list[str], count: int, seed: int = 0) -> Iterator[tuple[list[tuple[Path, str, int]], np.ndarray]]:
     """Pages of known labels: ``texts`` in the parts of randomly drawn layouts."""
     rng = np.random.default_rng(seed)
 
     def draw(options: list[str]) -> tuple[str, ...]:
         return tuple(options[rng.integers(len(options))].split())
 
-    def others(around: tuple[str, ...], most: int) -> Iterator[tuple[tuple[tuple[str, ...], str, int], int]]:
+    def path(*names: str) -> Path:
+        return tuple(sorted(set(names))), ()
+
+    def others(around: tuple[str, ...], most: int) -> Iterator[tuple[tuple[Path, str, int], int]]:
         for _ in range(rng.integers(most + 1)):
             part, leaf = draw(OTHER_PARTS), draw(["", "p", "p", "div", "span", "h"])
             for _ in range(rng.integers(1, 7)):
                 words = texts[rng.integers(len(texts))].split(" ")
                 text = " ".join(words[: rng.integers(1, 30)]) or "-"
-                yield ((*around, *part, *leaf), text, len(text) * int(rng.random() < 0.5)), 0
+                yield (path(*around, *part, *leaf), text, len(text) * int(rng.random() < 0.5)), 0
 
     for _ in range(count):
         shell = draw(["", "", "div", "div .wrapper", "div .container", "div .page"])
@@ -183,7 +197,7 @@ def layouts(texts: list[str], count: int, seed: int = 0) -> Iterator[tuple[list[
         page = list(others(shell, 4))
         for _ in range(rng.integers(0, 15)):
             text = texts[rng.integers(len(texts))]
-            page.append((((*around, *draw(ARTICLE_LEAVES)), text, 0), 1))
+            page.append(((path(*around, *draw(ARTICLE_LEAVES)), text, 0), 1))
             page += others(around, 1) if rng.random() < 0.35 else ()
         page += others(shell, 4)
         if page:

@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from linework.llm import languages, queries
+from linework.llm import block_labels, languages, queries
 from linework.llm.block_labels import extract_text
 from linework.llm.html_blocks import text_blocks
 from linework.llm.languages import label_languages, learn_languages
@@ -103,3 +103,22 @@ def test_broken_markup_takes_no_longer_than_its_length():
     assert [text for _, text, _ in text_blocks("<a>y" * 50_000 + "</i>" * 50_000)] == ["y" * 50_000]
     assert [text for _, text, _ in text_blocks("<p>seen</p><!-- <p>not</p> ever")] == ["seen"]
     assert time.monotonic() - began < 20
+
+
+def test_deep_pages_take_no_longer_than_their_length():
+    began = time.monotonic()
+    for page in ("<div>x" * 100_000, "<a>" * 50_000 + "<div>x</div>" * 50_000, "".join(f"<div class={chr(97 + i % 26) * (1 + i // 26)}>x" for i in range(3000))):
+        blocks = text_blocks(page)
+        assert {text for _, text, _ in blocks} == {"x"} and len(blocks) >= 3000
+        assert block_labels.block_features(blocks).shape[0] == len(blocks)
+    assert time.monotonic() - began < 60
+
+
+def test_paths_name_the_open_elements():
+    def names(path):
+        return set() if not path else {*path[0], *names(path[1])}
+
+    page = "<div class=a><p>1<ul><li>2<li class=b>3</ul><b>4</b></div><h2>5</h2>"
+    assert [(text, names(path)) for path, text, _ in text_blocks(page)] == [
+        ("1", {"div", ".a", "p"}), ("2", {"div", ".a", "ul", "li"}), ("3", {"div", ".a", "ul", "li", ".b"}), ("4", {"div", ".a"}), ("5", {"h2"}),
+    ]

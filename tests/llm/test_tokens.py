@@ -18,7 +18,7 @@ BYTES, WORDS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k
 TEXTS = [
     "", None, "a  b", "a   b \n c", "\n\nx y", "don't  stop, it's 4.5!!", "a  b　c  d", " lead", "trail ", "x" * 5000,
     "日本 語　テスト é́", "Für.\nÄb", "a.\n\nb", "é.é\n×. ÷|", "a <|endoftext|> b  <|startoftext|>c", "ΣΑΣ İstanbul ﬁ", "🙂🙂 a\x1cb", "same", "same",
-]
+]
 ROWS = [*enumerate(TEXTS), (3, "a   b \n c"), (None, "no id")]
 
 
