@@ -110,7 +110,7 @@ class PairEncoder:
 
     def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Ids of each non-empty word, given as UTF-8."""
-        out: list[np.ndarray] = [None] * len(words)  # type: ignore[list-item]
+        out: list = [None] * len(words)
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         width = 4
         while len(words) and (width == 4 or width // 2 < sizes.max()):

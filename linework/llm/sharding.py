@@ -20,6 +20,8 @@ BINS = 1024
 ROUNDS = 4
 #: Part of a shard's weight that may lie between a cut and the true median.
 CLOSE = 0.01
+#: Places along a dimension for the values of a metadata column; values that share one are ordered together.
+PLACES = 1 << 16
 
 
 def _with_nodes(points: DataFrame, dims: list[str], rows: list[tuple], columns: list[str]) -> DataFrame:
@@ -33,8 +35,9 @@ def _with_nodes(points: DataFrame, dims: list[str], rows: list[tuple], columns:
     return points.join(F.broadcast(table), "_node", "left").withColumn("_value", F.element_at(F.array(*dims), F.col("_axis") + 1))
 
 
-def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, int]) -> list[tuple[int, int, float, int]]:
-    """``(node, axis, cut, shards below)``: each node's widest dimension, cut where both sides get their part of the weight."""
+def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, int], room: list[float]) -> list[tuple[int, int, float, int]]:
+    """``(node, axis, cut, shards below)``: each node's widest dimension, cut where both sides get weight by the room of their shards."""
+    below_of = {n: sum(room[n : n + count // 2]) / (sum(room[n : n + count]) or 1) for n, count in nodes.items()}
     ends = [f(d) for d in dims for f in (F.min, F.max)]
     ranges = {r[0]: r[1:] for r in points.where(F.col("_node").isin(list(nodes))).groupBy("_node").agg(*ends).collect()}
     axis = {n: max(range(len(dims)), key=lambda k, e=e: e[2 * k + 1] - e[2 * k]) for n, e in ranges.items()}
@@ -50,7 +53,7 @@ def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, i
         for node, b, total in histogram.agg(F.sum(weight)).collect():
             bins[node][b] = total
         for node, weights in bins.items():
-            wanted = sum(weights.values()) * (nodes[node] // 2) / nodes[node]
+            wanted = sum(weights.values()) * below_of[node]
             below, b = weights.get(-1, 0), 0
             while b < BINS and below + weights.get(b, 0) < wanted:
                 below += weights.get(b, 0)
@@ -66,17 +69,17 @@ def _medians(points: DataFrame, dims: list[str], weight: str, nodes: dict[int, i
     return list(cuts.values())
 
 
-def kd_shards(points: DataFrame, dims: list[str], weight: str, shards: int) -> DataFrame:
-    """Add ``shard``, 0 to ``shards - 1``: leaves of a k-d tree over ``dims`` that are near equal in ``weight``.
+def kd_shards(points: DataFrame, dims: list[str], weight: str, room: list[float]) -> DataFrame:
+    """Add ``shard``, a position in ``room``: leaves of a k-d tree over ``dims`` that share the ``weight`` by their room.
 
     ``dims`` are doubles between 0 and 1 and never null. Rows that are equal in
     all of them always share a shard.
     """
     kept = points.columns
     points = points.withColumn("_node", F.lit(0))
-    nodes = {0: shards}  # a node is named by its first shard
+    nodes = {0: len(room)}  # a node is named by its first shard
     while open_ := {n: count for n, count in nodes.items() if count > 1}:
-        cuts = _medians(points, dims, weight, open_)
+        cuts = _medians(points, dims, weight, open_, room)
         if not cuts:  # no rows
             break
         beyond = F.coalesce(F.col("_value") >= F.col("_cut"), F.lit(False))
@@ -86,35 +89,48 @@ def kd_shards(points: DataFrame, dims: list[str], weight: str, shards: int) -> D
     return points.select(*kept, F.col("_node").alias("shard"))
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, whole_groups: float = 0.125) -> DataFrame:
+def _seated(groups: list[tuple[int, int]], shards: int, share: float) -> tuple[list[tuple[int, int | None]], list[float]]:
+    """A shard for each ``(text, weight)`` that fits in what is left of one, and the room left; each shard holds ``share``."""
+    room, seats = [share] * shards, []
+    for text, weight in sorted(groups, key=lambda g: (-g[1], g[0])):
+        shard = max(range(shards), key=lambda s: room[s])
+        seats.append((text, shard if weight <= room[shard] else None))
+        room[shard] -= weight if weight <= room[shard] else 0
+    return seats, room
+
+
+def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, metadata: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot``: every document's shard and its place there.
 
-    A document weighs its UTF-8 bytes plus ``overhead``; a null text has none.
-    The dimensions are the document's size and a hash of its text, so equal
-    texts stay together. Only a group of equal texts that weighs more than
-    ``whole_groups`` of a shard is spread, by ``doc_id``; else it would make its
-    shard too large. Documents of one size are ordered by the hash in the dimension
-    of sizes too, so that a cut there can divide them.
+    A document weighs its UTF-8 bytes plus ``overhead``; a null text has none. The
+    tree's dimensions are the document's size and those columns of ``metadata``
+    that there are, whose values have a fixed place each. Within one value,
+    documents are ordered by a hash of their text, so that a cut can divide them.
+
+    Equal texts stay together. Groups that would upset a cut, of over an eighth of
+    a shard, are given a shard before the tree fills up what is left. Only
+    a group that no shard has room for is spread, by ``doc_id``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     size = (F.octet_length(text) + overhead).cast("long")
-    points = checkpoint(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("_text"))
-    )
+    places = {f"_place{i}": F.pmod(F.xxhash64(c), F.lit(PLACES)) for i, c in enumerate(metadata) if c in docs.columns}
+    digests = [F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("_text")]
+    points = checkpoint(docs.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"), *digests, *(c.alias(n) for n, c in places.items())))
     total, largest = points.agg(F.sum("size"), F.max("size")).first()
-    heavy = (
-        points.groupBy("_text").agg(F.sum("size").alias("_weight"), F.count(F.lit(1)).alias("_n"))
-        .where((F.col("_weight") > (total or 0) / shards * whole_groups) & (F.col("_n") > 1))
-        .select("_text", F.lit(True).alias("_heavy"))
-    )  # fewer than shards / whole_groups rows
-    spread = F.when(F.col("_heavy"), F.xxhash64("_text", "doc_id")).otherwise(F.col("_text"))
-    key = spread / F.lit(2.0**64) + 0.5
-    points = checkpoint(
-        points.join(F.broadcast(heavy), "_text", "left").select(
-            "doc_id", "size", "text_crc32",
-            (F.log2(F.col("size") + key) / F.log2(F.lit(float(largest or 1) + 1))).alias("_size"),
-            key.alias("_key"),
-        )
-    )
-    placed = kd_shards(points, ["_size", "_key"], "size", shards).drop("_size", "_key")
+    share = (total or 0) / shards
+    groups = points.groupBy("_text").agg(F.sum("size").alias("_weight"), F.count(F.lit(1)).alias("_n"), *(F.min(n).alias(n) for n in places))
+    heavy = groups.where((F.col("_weight") > share / 8) & (F.col("_n") > 1)).select("_text", "_weight").collect()  # fewer than 8 a shard
+    seats, room = _seated([tuple(r) for r in heavy], shards, share)
+    seated = points.sparkSession.createDataFrame([(t, s, True) for t, s in seats], "_text long, shard int, _heavy boolean")
+    points = points.join(F.broadcast(seated), "_text", "left")
+    kept = ["doc_id", "size", "text_crc32"]
+    # copies can differ in metadata: all go by the smallest place
+    alike = points.where(F.col("_heavy").isNull()).drop(*places).join(groups.select("_text", *places), "_text")
+    spread = points.where(F.col("_heavy") & F.col("shard").isNull())
+    key = F.when(F.col("_heavy"), F.xxhash64("_text", "doc_id")).otherwise(F.col("_text")) / F.lit(2.0**64) + 0.5
+    sizes = F.log2(F.col("size") + key) / F.log2(F.lit(float(largest or 1) + 1))
+    dims = {"_size": sizes} | {n: (F.col(n) + key) / PLACES for n in places}
+    free = checkpoint(alike.unionByName(spread).select(*kept, *(c.alias(n) for n, c in dims.items())))
+    placed = kd_shards(free, list(dims), "size", room).select(*kept, "shard")
+    placed = placed.unionByName(points.where(F.col("shard").isNotNull()).select(*kept, "shard"))
     return number_within(placed, "shard", ["doc_id", "text_crc32"], "slot")

@@ -136,3 +136,20 @@ def test_copies_of_one_text_with_a_third_of_the_bytes_are_spread_evenly(table):
     for r in shard_documents(table(rows), shards=8).collect():
         weight[r.shard] += r["size"]
     assert max(weight) < 1.05 * min(weight)
+
+
+def test_copies_that_fit_in_a_shard_share_one_and_sources_stay_close(table):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.bytes(100).hex(), f"s{i % 40}", None) for i in range(8000)]
+    copies = {"a": 700, "b": 400, "c": 150, "d": 3000}  # parts of a shard, and the last more than one
+    for name, count in copies.items():
+        rows += [(10_000 * ord(name) + i, name * 200, f"s{i % 7}", "x") for i in range(count)]
+    placed = shard_documents(table(rows, "doc_id long, text string, source string, lang string"), shards=8).collect()
+    assert len(placed) == len(rows)
+    weight, where = [0] * 8, {}
+    for r in placed:
+        weight[r.shard] += r["size"]
+        where.setdefault("s" + str(r.doc_id % 40) if r.doc_id < 10_000 else chr(r.doc_id // 10_000), set()).add(r.shard)
+    assert max(weight) < 1.03 * min(weight)
+    assert [len(where[name]) == 1 for name in copies] == [True, True, True, False]
+    assert np.mean([len(where[f"s{i}"]) for i in range(40)]) < 3
