@@ -1,12 +1,13 @@
 """Near-duplicate documents by a chosen-path similarity join over minwise tokens.
 
-A document is its set of word shingles. In every tree, each node picks a few of
-the minwise hash functions, and a document goes down one branch for each picked
-function: the one named by its least token. Similar sets mostly share least
-tokens and so meet in a node; unlike ones rarely do. The documents of a node are
-compared by sketches, and independent trees are repeated until nearly every
-similar pair has met. Pairs that look similar enough are then confirmed on the
-full sets.
+A document is its set of word shingles. In every tree, each node picks one of the
+minwise hash functions, and a document goes down the branch named by its least
+token, for a few levels. Similar sets often share all least tokens on the way and
+so meet in a last node. Unlike ones hardly ever do, even if both have the same
+common passage: one shared token does not bring them together, so nodes do not
+grow with the number of documents. The documents of a last node are compared by
+sketches, and there are enough independent trees for nearly every similar pair to
+meet. Pairs that look similar enough are then confirmed on the full sets.
 
 Equal sets are compared once. In a large node each document is first paired with
 its nearest seen one only, which joins documents that are all alike without
@@ -22,6 +23,7 @@ then meet all others in blocks, each the size of an ordinary node.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +39,10 @@ from linework.session import checkpoint, fresh_dir, release_unused
 
 #: Minwise hash functions; a sketch has a byte of each function's least token.
 FUNCTIONS = 128
-#: Independent trees. At similarity 0.75 a tree brings a pair together with odds of 0.63, so twelve trees miss
-#: about one pair in a hundred thousand.
-TREES = 12
+#: Levels of a tree: least tokens that the documents of a last node share.
+LEVELS = 3
+#: Part of the pairs of the least similarity that may meet in no tree.
+MISSED = 1e-5
 #: Documents that one task compares with each other; a node with more is crowded.
 NODE_LIMIT = 4096
 #: Documents of a crowded node that all its others are compared with at a time.
@@ -81,15 +84,25 @@ def _sums(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _picked(similarity: float) -> list[tuple[int, int]]:
-    """``(tree, function)``: each function with odds of ``1 / (similarity * FUNCTIONS)``."""
-    rng = np.random.default_rng(7)
-    return [(t, int(f)) for t in range(TREES) for f in np.flatnonzero(rng.random(FUNCTIONS) < 1 / (similarity * FUNCTIONS))]
+def _tree_count(similarity: float) -> int:
+    """Trees needed for all but ``MISSED`` of the pairs to meet; one tree brings a pair together with odds of ``similarity ** LEVELS``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity**LEVELS, 1 - MISSED)))
+
+
+def _last_nodes(least: np.ndarray, trees: int) -> np.ndarray:
+    """The last node of each document (column of ``least``) in each tree (row)."""
+    tree, document = np.arange(trees)[:, None], np.arange(least.shape[1])
+    node = mix(np.repeat(tree.astype(np.uint64) + np.uint64(1), least.shape[1], axis=1))
+    for level in range(LEVELS):
+        # a node picks one of two functions, which no other level or tree has as long as there are enough
+        picked = (2 * (LEVELS * tree + level) + (node & np.uint64(1)).astype(np.int64)) % FUNCTIONS
+        node = mix(node * np.uint64(3) + least[picked, document])
+    return node
 
 
 def _sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id, text_key, n_shingles, sum_a, sum_b, sketch, nodes``: each document's set in brief, with its first nodes."""
-    picked = _picked(similarity)
+    """``doc_id, text_key, n_shingles, sum_a, sum_b, sketch, nodes``: each document's set in brief, with its last nodes."""
+    trees = _tree_count(similarity)
     names = ["doc_id", "text_key", "n_shingles", "sum_a", "sum_b", "sketch", "nodes"]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,9 +113,9 @@ def _sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFram
                 for k in range(FUNCTIONS if len(full) else 0):
                     least[k, full] = np.minimum.reduceat(hashes * _MULTIPLIERS[k], offsets[full])
                 least = mix(least)
-                nodes = np.stack([mix(least[f] + np.uint64(1 + t * FUNCTIONS + f)) for t, f in picked], axis=1).view(np.int64)
+                nodes = np.ascontiguousarray(_last_nodes(least, trees).T).view(np.int64)
                 parts = np.ascontiguousarray(least.T.astype(np.uint8))
-                edges = np.where(np.diff(offsets) > 0, len(picked), 0)
+                edges = np.where(np.diff(offsets) > 0, trees, 0)
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *edges]), pa.int32()), pa.array(nodes[full].ravel()))
                 columns = [batch.column(c).slice(row, end - row) for c in (0, 2)]
                 columns += [pa.array(np.diff(offsets)), *map(pa.array, _sums(hashes, offsets))]

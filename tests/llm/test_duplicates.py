@@ -69,6 +69,15 @@ def test_thousands_of_different_near_copies_are_one_group(table):
     assert got == {i: 0 if i < 4600 else i for i in range(4602)}
 
 
+def test_a_common_passage_does_not_bring_unlike_texts_together(table):
+    passage = " ".join(f"p{i}" for i in range(12))
+    # made-up texts that have a tenth in common
+    texts = [f"{passage} " + " ".join(f"t{k}x{i}" for i in range(68)) for k in range(1500)]
+    read = near_duplicates._sketch_documents(table([*enumerate(texts)]).selectExpr("*", "doc_id as text_key"), 5, 0.75)
+    sizes = [r["count"] for r in read.selectExpr("explode(nodes) as node").groupBy("node").count().collect()]
+    assert sum(n * (n - 1) for n in sizes) < 1500 * 1500 / 10
+
+
 def test_crowded_nodes_equal_brute_force(table, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 50)
     rng = random.Random(4)
