@@ -15,12 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.membership import rows_near_keys
 from linework.llm.words import Texts, Words, find_words, run_hashes, run_starts, text_slices, word_hashes
-from linework.session import checkpoint
+from linework.session import checkpoint, release_unused
 
 #: Words of the shortest runs compared.
 FIRST_LEVEL = 25
@@ -127,10 +127,15 @@ def _without(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _repeated(runs: DataFrame) -> DataFrame:
-    """``hash, first_id``: runs that at least two different texts have, with their smallest ``doc_id``."""
-    found = runs.groupBy("hash").agg(F.min("text_id").alias("_a"), F.max("text_id").alias("_b"), F.min("doc_id").alias("first_id"))
-    return checkpoint(found.where("_a < _b").select("hash", "first_id"))  # written, so that joins can split a frequent hash
+def _repeated(runs: DataFrame, *more: Column) -> DataFrame:
+    """``hash`` and ``more`` aggregates of the runs that at least two different texts have."""
+    found = runs.groupBy("hash").agg(F.min("text_id").alias("_a"), F.max("text_id").alias("_b"), *more)
+    return checkpoint(found.where("_a < _b").drop("_a", "_b"))  # written, so that joins can split a frequent hash
+
+
+def _with_repeated(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The runs in ``repeated``. Most others are dropped before the join, which would move them all."""
+    return rows_near_keys(runs, repeated, "hash").join(repeated, "hash")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, first_level: int = FIRST_LEVEL) -> DataFrame:
@@ -150,24 +155,25 @@ def remove_repeats(docs: DataFrame, window: int = 50, first_level: int = FIRST_L
     copies = known.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("_n"))
     copies = checkpoint(copies.where("_n > 1").drop("_n"))
     runs = known.where(F.col("n_words") >= window).select(
-        F.explode("runs").alias("hash"), "doc_id", F.xxhash64("text_sha256").alias("text_id"), "text_sha256"
+        F.explode("runs").alias("hash"), "doc_id", F.xxhash64("text_sha256").alias("text_id")
     )
-    found = runs.join(_repeated(runs), "hash").groupBy("text_sha256")
+    found = _with_repeated(runs, _repeated(runs)).groupBy("text_id")
     # equal texts are one text from here on, that of the smallest id
     found = checkpoint(found.agg(F.min("doc_id").alias("doc_id"), F.collect_set("hash").alias("runs")))
     words = F.trim(F.regexp_replace("text", "[ \\t-\\r]+", " "))
     near = rows_near_keys(docs, found, "doc_id").withColumn("text_sha256", F.sha2(words, 256))
-    texts = near.dropDuplicates(["doc_id", "text_sha256"]).join(found, ["doc_id", "text_sha256"])
-    texts = checkpoint(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    near = near.withColumn("text_id", F.xxhash64("text_sha256"))
+    texts = checkpoint(near.dropDuplicates(["doc_id", "text_id"]).join(found, ["doc_id", "text_id"]))
+    release_unused(docs.sparkSession)
     while True:
         longer = min(2 * run, window)
         runs = checkpoint(_windows(texts, run, longer, window))
-        repeated, run = _repeated(runs), longer
+        repeated, run = _repeated(runs, F.min("doc_id").alias("first_id")), longer
         if run == window:
             break
-        found = runs.join(repeated, "hash").groupBy("text_id").agg(F.collect_set("hash").alias("runs"))
+        found = _with_repeated(runs, repeated).groupBy("text_id").agg(F.collect_set("hash").alias("runs"))
         texts = checkpoint(texts.drop("runs").join(found, "text_id"))
-    later = runs.join(repeated, "hash").where("doc_id > first_id").groupBy("text_id").agg(F.collect_list("at").alias("starts"))
+    later = _with_repeated(runs, repeated).where("doc_id > first_id").groupBy("text_id").agg(F.collect_list("at").alias("starts"))
     changed = _without(texts.join(later, "text_id"), window)
     copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= window)
     return (
