@@ -112,3 +112,9 @@ def test_chunks_joined_are_the_inbound_list(spark):
     for c in sorted(chunks, key=lambda c: (c.dest, c.chunk)):
         joined[c.dest] += c["sources"]
     assert {d: f"({','.join(s)})" for d, s in joined.items()} == {r.dest: r["sources"] for r in links.inbound_links(spark, folder).collect()}
+
+
+def test_pages_within_clicks_are_told_apart_where_paths_are_made(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dest string")
+    plan = web.sources_within(df, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
