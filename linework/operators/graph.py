@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.operators.joins import spread_join
+from linework.operators.joins import paths_in_blocks
 from linework.session import checkpoint, release_unused
 
 
@@ -105,18 +105,15 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """``dest, src, paths``: two-edge paths src -> x -> dest, with edge multiplicity.
 
-    Joins weighted pairs on the middle page; each middle page contributes
-    (distinct in-neighbours x distinct out-neighbours) rows, and those of a busy
-    one are made by several tasks.
+    Weighted pairs meet on the middle page, which contributes (distinct
+    in-neighbours x distinct out-neighbours) paths. They are made where they are
+    added up, so only lists of neighbours move between tasks.
     """
-    pairs = weighted_edges(edges)
-    first = pairs.select(F.col("src"), F.col("dest").alias("_x"), F.col("w").alias("_w1"))
-    second = pairs.select(F.col("src").alias("_x"), F.col("dest"), F.col("w").alias("_w2"))
-    return (
-        spread_join(first, second, "_x")
-        .groupBy("dest", "src")
-        .agg(F.sum(F.col("_w1") * F.col("_w2")).alias("paths"))
-    )
+    pairs = checkpoint(weighted_edges(edges))
+    first = pairs.select("src", F.col("dest").alias("via"), F.col("w").alias("v"))
+    second = pairs.select(F.col("src").alias("via"), "dest", F.col("w").alias("v"))
+    paths = paths_in_blocks(first, second).groupBy("_row", "_column", "dest", "src").agg(F.sum("v").alias("paths"))
+    return paths.select("dest", "src", "paths")
 
 
 def top_pages_by_inlinks(edges: DataFrame, k: int = 100) -> DataFrame:

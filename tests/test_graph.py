@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from linework.operators import graph
+from linework.operators.joins import paths_in_blocks
 from linework.plans import links
 
 
@@ -135,3 +136,16 @@ def test_two_hop_paths_match_brute_force(spark, edge_list):
         for d2 in out[d]:
             want[(d2, s)] += 1
     assert got == dict(want)
+
+
+def test_paths_are_added_up_where_they_are_made(spark):
+    links_ = [(a, b) for a in range(12) for b in range(12) if (a * b) % 5 == 1 or b == 3]  # made-up pages, one busy
+    edges = spark.createDataFrame([(f"p{a}", f"p{b}") for a, b in links_ + links_[:7]], "src string, dest string")
+    plan = graph.two_hop_paths(edges)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
+    pairs = edges.selectExpr("src", "dest as via", "2L as v"), edges.selectExpr("src as via", "dest", "1L as v")
+    got = paths_in_blocks(*pairs, known=edges.selectExpr("src", "dest", "1L as v"), rows_per_task=10)
+    assert got.select("_row", "_column").distinct().count() > 4
+    rows = [tuple(r) for r in edges.collect()]
+    expected = [(a, d, 2) for a, b in rows for c, d in rows if b == c] + [(a, b, 1) for a, b in rows]
+    assert sorted(tuple(r) for r in got.select("src", "dest", "v").collect()) == sorted(expected)
