@@ -13,6 +13,8 @@ lineage stays short and a lost executor recomputes at most a few steps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,75 +157,61 @@ def page_rank(
     """``page, rank``: stationary visit probability of a random surfer.
 
     Solves ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N)`` where
-    ``D`` is the rank held by pages without out-links, by power iteration
-    until the L1 change is below ``tol``. Repeated links and self-links act
-    as weights.
-
-    The transition table is hash-partitioned by source once and cached.
-    Each step's ranks are cached as its convergence check computes them, and
-    every ``checkpoint_every`` steps they are checkpointed to the shared
-    folder, which cuts the plan (a step reads the previous ranks twice) and
-    bounds what a lost executor has to recompute.
+    ``D`` is the rank held by pages without out-links. Repeated links and
+    self-links act as weights.
+
+    Every page gets the same share whatever ``D`` is, so ``r`` is in proportion
+    to the visits ``x(v) = 1 + d * sum_u x(u) w(u,v)/out(u)``. They are added up
+    by the length of the walk, until the visits of a length are below ``tol`` a
+    page. Pages without out-links pass nothing on and get theirs at the end.
+
+    The transitions are hash-partitioned by source once and cached. Every
+    ``checkpoint_every`` steps the visits are checkpointed to the shared folder,
+    which cuts the plan and bounds what a lost executor has to recompute.
     """
     spark = edges.sparkSession
-    pairs = weighted_edges(edges)
-    out_w = pairs.groupBy("src").agg(F.sum("w").alias("_out"))
-    trans = (
-        pairs.join(out_w, "src")
-        .select("src", "dest", (F.col("w") / F.col("_out")).alias("_p"))
-        .repartition("src")
-        .cache()
-    )
-    node_df = nodes(edges).join(out_w.select(F.col("src").alias("page"), F.lit(False).alias("_has_out")), "page", "left")
-    node_df = node_df.select("page", F.col("_has_out").isNull().alias("dangling"))
-    n = node_df.count()
+    pairs = checkpoint(weighted_edges(edges))
+    pages = checkpoint(nodes(pairs).withColumn("node", F.monotonically_increasing_id()))
+    n = pages.count()
     if n == 0:
-        trans.unpersist()
         return spark.createDataFrame([], "page string, rank double")
-    ranks = checkpoint(node_df.withColumn("rank", F.lit(1.0 / n)).repartition("page"))
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    base = (1.0 - damping) / n
-    held = None
+    out_w = pairs.groupBy("src").agg(F.sum("w").alias("_out")).join(pages.toDF("src", "node"), "src")
+    trans = pairs.join(out_w, "src").join(pages.toDF("dest", "to"), "dest")
+    trans = checkpoint(trans.select("node", "to", (damping * F.col("w") / F.col("_out")).alias("_p")))
+    sources = checkpoint(out_w.select("node"))
+    inner = trans.join(sources.toDF("to"), "to", "left_semi").select("node", "to", "_p").repartition("node").cache()
+
+    def passed_on(links: DataFrame, visits: DataFrame) -> DataFrame:
+        return links.join(visits, "node").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("_p") * F.col("x")).alias("x"))
+
+    def added(parts: list[DataFrame]) -> DataFrame:
+        return checkpoint(reduce(DataFrame.union, parts).groupBy("node").agg(F.sum("x").alias("x")))
+
+    latest = sources.withColumn("x", F.lit(1.0))
+    parts, held = [latest], []
     for step in range(1, max_iter + 1):
-        # One aggregation per step: each page's inbound contributions and its
-        # own previous row meet in the same group, so no join back is needed.
-        contrib = trans.join(ranks.select(F.col("page").alias("src"), "rank"), "src").select(
-            F.col("dest").alias("page"),
-            (F.col("_p") * F.col("rank")).alias("_c"),
-            F.lit(None).cast("boolean").alias("dangling"),
-            F.lit(None).cast("double").alias("_old"),
-        )
-        own = ranks.select("page", F.lit(0.0).alias("_c"), "dangling", F.col("rank").alias("_old"))
-        new = (
-            contrib.unionByName(own)
-            .groupBy("page")
-            .agg(F.sum("_c").alias("_c"), F.max("dangling").alias("dangling"), F.max("_old").alias("_old"))
-            .select(
-                "page",
-                "dangling",
-                (F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.col("_c")).alias("rank"),
-                "_old",
-            )
-        )
-        new = checkpoint(new) if step % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dmass"),
-        ).first()
-        if held is not None:
-            held.unpersist()
-        held = new if step % checkpoint_every else None
-        ranks = new.drop("_old")
-        dangling_mass = stats["dmass"] or 0.0
-        if stats["delta"] < tol:
+        latest = passed_on(inner, latest)
+        if step % checkpoint_every == 0:
+            latest = checkpoint(latest)
+        else:
+            held.append(latest := latest.cache())
+        parts.append(latest)
+        ended = (latest.agg(F.sum("x")).first()[0] or 0.0) < tol * n
+        if ended or step % checkpoint_every == 0:
+            parts = [added(parts)]
+            for old in held:
+                old.unpersist()
+            held = []
+        if ended:
             break
     else:
         raise RuntimeError(f"page ranks still change by more than {tol} after {max_iter} steps")
-    trans.unpersist()
-    if held is not None:
-        ranks = checkpoint(ranks)
-        held.unpersist()
-    return ranks.select("page", "rank")
+    inner.unpersist()
+    ends = passed_on(trans.join(sources.toDF("to"), "to", "left_anti").select("node", "to", "_p"), parts[0])
+    visits = parts[0].union(ends.withColumn("x", F.col("x") + 1.0))
+    ranks = checkpoint(pages.join(visits, "node").select("page", "x"))
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("page", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def clicks_to(edges: DataFrame, target: str, checkpoint_every: int = 5) -> DataFrame:

@@ -149,3 +149,10 @@ def test_paths_are_added_up_where_they_are_made(spark):
     rows = [tuple(r) for r in edges.collect()]
     expected = [(a, d, 2) for a, b in rows for c, d in rows if b == c] + [(a, b, 1) for a, b in rows]
     assert sorted(tuple(r) for r in got.select("src", "dest", "v").collect()) == sorted(expected)
+
+
+def test_page_rank_of_a_graph_without_cycles_ends_with_its_longest_path(spark):
+    pairs = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d")]
+    got = {r.page: r.rank for r in graph.page_rank(spark.createDataFrame(pairs, "src string, dest string"), max_iter=5).collect()}
+    expected = exact_page_rank(pairs)
+    assert got == pytest.approx(expected, rel=1e-9)
