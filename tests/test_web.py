@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from conftest import data_dir
-from linework.operators import web
+from linework.operators import overlap, web
 from linework.plans import links
 
 
@@ -95,6 +95,28 @@ def test_related_pages_whatever_counts_as_busy(spark, busy):
     assert {tuple(r) for r in got.collect()} == brute_related(edges, 4)
 
 
+def test_pairs_of_related_pages_do_not_move_between_tasks(spark):
+    plan = web.related_pages(graph_df(spark, random_edges(5, 20, 60)))._jdf.queryExecution().executedPlan().toString()
+    assert "src#" not in plan  # joining links by their linker would write every pair to disk
+
+
+@pytest.mark.parametrize("busy", [3, 1000])
+def test_most_similar_sets_over_several_blocks(spark, busy):
+    rng = random.Random(busy)
+    lists = [rng.sample(range(90), rng.choice([1, 2, 3, 5, 60])) for _ in range(150)]
+    lists.append(list(range(90)))
+    members = [{m for m, sets in enumerate(lists) if s in sets} for s in range(90)]
+    sizes = spark.createDataFrame([(s, len(m)) for s, m in enumerate(members)], "set int, size bigint")
+    lists = spark.createDataFrame([(sets,) for sets in lists], "sets array<int>")
+    rows = overlap.most_similar_sets(lists, sizes, 3, busy, entries_per_task=1500).collect()
+    offered = defaultdict(set)
+    for r in rows:
+        assert (r.shared, r.either) == (len(members[r.set] & members[r.other]), len(members[r.set] | members[r.other]))
+        offered[r.set].add((-Fraction(r.shared, r.either), r.other))
+    for s, own in enumerate(members):
+        assert sorted(offered[s])[:3] == sorted((-Fraction(len(own & m), len(own | m)), o) for o, m in enumerate(members) if o != s)[:3]
+
+
 def test_sources_within_grows_with_the_clicks(spark):
     df = graph_df(spark, random_edges(3, 30, 45) + [("s", "s")])
     rows = {k: {tuple(r) for r in web.sources_within(df, k).collect()} for k in (1, 2, 4)}
