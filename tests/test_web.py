@@ -68,6 +68,14 @@ def test_bow_tie_of_reversed_links_swaps_in_and_out(spark):
     assert {p: (c, n, swapped.get(r, r)) for p, (c, n, r) in back.items()} == bow_tie(spark, TAILS)
 
 
+def test_bow_tie_follows_paths_once_if_one_component_has_cycles(spark, monkeypatch):
+    passes, follow = [], web.least_reaching
+    monkeypatch.setattr(web, "least_reaching", lambda *args: passes.append(1) or follow(*args))
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("c", "o1"), ("o1", "o2"), ("o2", "o3"), ("i3", "i2"), ("i2", "i1"), ("i1", "a"), ("i2", "t")]
+    assert bow_tie(spark, edges) == brute_bow_tie(edges)
+    assert len(passes) == 1
+
+
 def test_structure_of_an_empty_graph(spark):
     empty = graph_df(spark, [])
     assert web.bow_tie(empty).count() == 0
